@@ -363,3 +363,27 @@ LATE_REPORT_AUDIT_SQL = f"""WITH {FIRST_ARRIVALS_CTE}
 SELECT EVENT_ID, ID, MONTHS_BALANCE, SOURCE, REPORTED_AT, INGESTED_AT AS first_ingested_at,
        CAST(floor((epoch_us(INGESTED_AT) - epoch_us(REPORTED_AT)) / 1000000) AS BIGINT) AS delay_seconds
 FROM first_arrivals WHERE REPORTED_AT IS NOT NULL AND epoch_us(INGESTED_AT) - epoch_us(REPORTED_AT) > 604800000000"""
+
+
+STREAM_DEDUPE_EVENTS_SQL = f"WITH {FIRST_ARRIVALS_CTE} SELECT * FROM first_arrivals"
+
+LATEST_STATUS_CTE = f"""{FIRST_ARRIVALS_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ID, MONTHS_BALANCE ORDER BY REPORTED_AT DESC NULLS LAST, EVENT_ID DESC) AS rn,
+         count(*) OVER (PARTITION BY ID, MONTHS_BALANCE) AS n_reports
+  FROM first_arrivals
+),
+latest AS (SELECT ID, MONTHS_BALANCE, STATUS, REPORTED_AT, EVENT_ID, n_reports FROM ranked WHERE rn = 1)"""
+
+STREAM_LATEST_MONTHLY_STATUS_SQL = f"WITH {LATEST_STATUS_CTE} SELECT * FROM latest"
+
+STREAM_STATUS_COUNTS_BY_DAY_SQL = f"""WITH {FIRST_ARRIVALS_CTE}
+SELECT CAST(timezone('UTC', REPORTED_AT) AS DATE) AS report_date, lower(trim(SOURCE)) AS source,
+       count(*) AS n_events, count(DISTINCT ID) AS n_ids,
+       count(*) FILTER (WHERE STATUS IS NULL OR upper(trim(STATUS)) NOT IN ({_VALID_SQL})) AS n_bad_status
+FROM first_arrivals WHERE REPORTED_AT IS NOT NULL GROUP BY 1, 2"""
+
+APPEND_FEED_TO_CREDIT_RECORD_SQL = f"""WITH {LATEST_STATUS_CTE}
+SELECT c.ID, c.MONTHS_BALANCE, c.STATUS FROM credit_record c
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.ID = c.ID AND l.MONTHS_BALANCE = c.MONTHS_BALANCE)
+UNION ALL SELECT ID, MONTHS_BALANCE, STATUS FROM latest"""
