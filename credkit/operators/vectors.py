@@ -10,10 +10,14 @@ distributed aggregation each; only the d x d result reaches the driver.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from credkit.functions.columns import is_number
+from credkit.sources.storage import checkpointed
 
 
 def assemble(df: DataFrame, columns: list[str], out: str = "features") -> DataFrame:
@@ -62,65 +66,78 @@ def dot_rows(features: Column | str, axes: np.ndarray) -> Column:
     return F.array(*out)
 
 
-def _cov_name(i: int, j: int) -> str:
-    return f"cov_{i}_{j}"
+def feature_moments(df: DataFrame, width: int, features: str = "features") -> dict:
+    """Row count, means, sample variances, covariance and correlation matrices of the array entries.
+
+    Two JVM passes (``Summarizer`` and ``Correlation``, both tree aggregations
+    of whole vectors), whatever the width; only d x d results reach the driver.
+    Undefined entries (fewer than two rows, or a zero-variance entry in a
+    correlation) are NaN.
+    """
+    vec = array_to_vector(F.col(features)).alias("_v")
+    # Two passes read the vectors: keep them for the duration of this call.
+    vectors = df.select(vec).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _moments_of(vectors, width)
+    finally:
+        vectors.unpersist()
+
+
+def _moments_of(vectors: DataFrame, width: int) -> dict:
+    stats = vectors.select(Summarizer.metrics("count", "mean", "variance").summary(F.col("_v")).alias("s")).collect()[0]["s"]
+    n = int(stats["count"]) if stats is not None and stats["count"] is not None else 0
+    nan = np.full((width, width), np.nan)
+    if n < 2:
+        return {"n": n, "mean": np.full(width, np.nan), "var": np.full(width, np.nan), "cov": nan, "corr": nan.copy()}
+    mean = stats["mean"].toArray()
+    var = stats["variance"].toArray()
+    sd = np.sqrt(np.maximum(var, 0.0))
+    constant = var <= 0
+    if constant.all():
+        corr = np.full((width, width), np.nan)
+    else:
+        # Correlation of the varying entries only (constant ones have no correlation).
+        keep = [i for i in range(width) if not constant[i]]
+        sub = vectors.select(array_to_vector(F.array(*[vector_to_array(F.col("_v"))[i] for i in keep])).alias("_w"))
+        part = Correlation.corr(sub, "_w").collect()[0][0].toArray()
+        corr = np.full((width, width), np.nan)
+        for a, i in enumerate(keep):
+            for b, j in enumerate(keep):
+                corr[i, j] = part[a, b]
+    cov = np.where(np.isnan(corr), 0.0, corr) * np.outer(sd, sd)
+    np.fill_diagonal(cov, var)
+    return {"n": n, "mean": mean, "var": var, "cov": cov, "corr": corr}
 
 
 def covariance_aggregates(df: DataFrame, width: int, features: str = "features") -> dict:
-    """Sample covariance matrix of the array entries, from one distributed aggregation.
+    """Sample covariance matrix of the array entries: {"n": rows, "cov": d x d (NaN when n < 2)}."""
+    m = feature_moments(df, width, features)
+    return {"n": m["n"], "cov": m["cov"]}
 
-    Returns {"n": rows, "cov": d x d numpy array (NaN where undefined)}.
-    """
-    arr = F.col(features)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i in range(width):
-        for j in range(i, width):
-            aggs.append(F.covar_samp(arr[i], arr[j]).alias(_cov_name(i, j)))
-    row = df.agg(*aggs).collect()[0]
-    cov = np.full((width, width), np.nan)
-    for i in range(width):
-        for j in range(i, width):
-            v = row[_cov_name(i, j)]
-            if v is not None:
-                cov[i, j] = cov[j, i] = v
-    return {"n": int(row["n"]), "cov": cov}
+
+def _matrix_table(spark, matrix: np.ndarray, name: str) -> DataFrame:
+    rows = [
+        (i, j, None if np.isnan(matrix[i, j]) else float(matrix[i, j]))
+        for i in range(matrix.shape[0])
+        for j in range(matrix.shape[1])
+    ]
+    return spark.createDataFrame(rows, f"i int, j int, {name} double")
 
 
 def covariance_table(df: DataFrame, width: int, features: str = "features") -> DataFrame:
     """(i, j, covariance) for every ordered pair of entries; null when fewer than 2 rows."""
-    arr = F.col(features)
-    aggs = []
-    for i in range(width):
-        for j in range(i, width):
-            aggs.append(F.covar_samp(arr[i], arr[j]).alias(_cov_name(i, j)))
-    wide = df.agg(*aggs)
-    cells = [
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(_cov_name(min(i, j), max(i, j))).alias("covariance"))
-        for i in range(width)
-        for j in range(width)
-    ]
-    return wide.select(F.explode(F.array(*cells)).alias("c")).select("c.i", "c.j", "c.covariance")
+    m = feature_moments(df, width, features)
+    return _matrix_table(df.sparkSession, m["cov"], "covariance")
 
 
 def correlation_table(df: DataFrame, width: int, features: str = "features") -> DataFrame:
     """(i, j, correlation): Pearson correlation; null when n < 2 or a standard deviation is 0."""
-    arr = F.col(features)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i in range(width):
-        aggs.append(F.stddev_samp(arr[i]).alias(f"sd_{i}"))
-        for j in range(i, width):
-            aggs.append(F.covar_samp(arr[i], arr[j]).alias(_cov_name(i, j)))
-    wide = df.agg(*aggs)
-    cells = []
+    m = feature_moments(df, width, features)
+    corr = m["corr"].copy()
     for i in range(width):
-        for j in range(width):
-            sd_i, sd_j = F.col(f"sd_{i}"), F.col(f"sd_{j}")
-            defined = (F.col("n") >= 2) & (sd_i > 0) & (sd_j > 0)
-            value = F.lit(1.0) if i == j else F.col(_cov_name(min(i, j), max(i, j))) / (sd_i * sd_j)
-            cells.append(
-                F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.when(defined, value).alias("correlation"))
-            )
-    return wide.select(F.explode(F.array(*cells)).alias("c")).select("c.i", "c.j", "c.correlation")
+        if not np.isnan(corr[i, i]):
+            corr[i, i] = 1.0
+    return _matrix_table(df.sparkSession, corr, "correlation")
 
 
 def principal_axes(cov: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -160,6 +177,8 @@ def anova_f_table(df: DataFrame, width: int, features: str = "features", label:
         *[F.avg(arr[i]).alias(f"m_{i}") for i in range(width)],
         *[F.var_pop(arr[i]).alias(f"v_{i}") for i in range(width)],
     )
+    # One row per class: materialize it once, since it is read twice below.
+    per_class = checkpointed(per_class)
     cells = [
         F.struct(F.lit(i).alias("feature_index"), F.col(f"m_{i}").alias("mean_k"), F.col(f"v_{i}").alias("var_k"))
         for i in range(width)

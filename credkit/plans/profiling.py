@@ -217,8 +217,12 @@ def _null_profile_sql() -> str:
 NULL_PROFILE_SQL = _null_profile_sql()
 
 
-def approx_distinct_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct non-null values per column (relative error about ``rsd``)."""
+def approx_distinct_counts(spark: SparkSession, data_dir: str, rsd: float = 0.015) -> DataFrame:
+    """HyperLogLog++ estimates of distinct non-null values per column.
+
+    ``rsd`` 0.015 gives 2^13 registers per column (standard error about 1.15%),
+    so a 5% error bound is more than four standard errors wide.
+    """
     parts = []
     for table, df in _raw_tables(spark, data_dir).items():
         cells = [

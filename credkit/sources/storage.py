@@ -96,14 +96,19 @@ def write_output(
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
-
-    Used where later steps must see exactly the same rows and partitions as
-    earlier ones (for example offsets computed from partition sizes), and so
-    that a lost executor does not force a recomputation with different results.
+    """Materialize ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage: later steps see exactly the rows that were written
+    (for example offsets computed from partition sizes stored as columns), and
+    a lost executor re-reads the table instead of recomputing it, possibly
+    differently. Parquet is columnar and compressed, so this is cheaper than
+    an RDD checkpoint. The tables live under ``<checkpoint dir>/credkit-tables``
+    and follow the checkpoint folder's retention.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/credkit-tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
@@ -112,3 +117,16 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks (default: the session's parallelism).
+
+    For CPU-heavy per-row work on inputs stored in very few files or row
+    groups. Inputs that already have enough partitions, as any large table
+    does, are returned unchanged, so this costs nothing at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
