@@ -5,11 +5,13 @@ order). Progress lives in each job's checkpoint folder on shared storage, so
 a stopped job restarts from its last committed batch:
 
 * events are deduplicated by EVENT_ID, each emitted once with its earliest
-  arrival (:class:`~credkit.streaming.sinks.AppendOnceSink`);
+  arrival, into committed per-batch folders
+  (:class:`~credkit.streaming.sinks.AppendOnceSink`);
 * the latest status per applicant-month and the per-day report counts are
-  streaming aggregations whose state (deduplicated event IDs and per-key
-  aggregates) is kept in the checkpoint's state store; their changed rows
-  update a keyed table (:class:`~credkit.streaming.sinks.KeyedSnapshotSink`).
+  streaming aggregations over those distinct events, read back as a second
+  file stream; their per-key aggregates are kept in the checkpoint's state
+  store and their changed rows update a keyed table
+  (:class:`~credkit.streaming.sinks.KeyedSnapshotSink`).
 
 No watermark is set: late events are counted however late they arrive, and
 re-sends are recognized however much later they come. A deployment with
@@ -61,9 +63,21 @@ def run_dedupe_events(stream: DataFrame, root: str) -> AppendOnceSink:
     return sink
 
 
-def latest_status_updates(stream: DataFrame) -> DataFrame:
-    """Per (ID, MONTHS_BALANCE): the winning report (latest REPORTED_AT, null lowest, then larger EVENT_ID)."""
-    distinct_events = stream.dropDuplicates(["EVENT_ID"])
+def distinct_event_stream(stream: DataFrame, root: str) -> DataFrame:
+    """Deduplicate the feed into ``<root>/dedupe`` and return those distinct events as a new stream.
+
+    The first query keeps each EVENT_ID's earliest arrival; the second stream
+    reads the committed batch folders of the first as a file source, so
+    downstream state sees every event exactly once.
+    """
+    run_dedupe_events(stream, f"{root}/dedupe")
+    spark = stream.sparkSession
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STATUS_FEED_SCHEMA.fields)
+    return spark.readStream.schema(schema).parquet(f"{root}/dedupe/events")
+
+
+def latest_status_updates(distinct_events: DataFrame) -> DataFrame:
+    """Per (ID, MONTHS_BALANCE) of distinct events: the winning report (latest REPORTED_AT, null lowest, then larger EVENT_ID)."""
     agg = distinct_events.groupBy("ID", "MONTHS_BALANCE").agg(
         F.count(F.lit(1)).alias("n_reports"),
         F.max(F.struct("REPORTED_AT", "EVENT_ID", "STATUS")).alias("w"),
@@ -75,14 +89,15 @@ def latest_status_updates(stream: DataFrame) -> DataFrame:
 
 def run_latest_status(stream: DataFrame, root: str) -> KeyedSnapshotSink:
     sink = KeyedSnapshotSink(f"{root}/latest", ["ID", "MONTHS_BALANCE"])
-    writer = latest_status_updates(stream).writeStream.outputMode("update").foreachBatch(sink)
+    events = distinct_event_stream(stream, root)
+    writer = latest_status_updates(events).writeStream.outputMode("update").foreachBatch(sink)
     _run_to_end(writer, f"{root}/checkpoint")
     return sink
 
 
-def daily_id_counts(stream: DataFrame) -> DataFrame:
+def daily_id_counts(distinct_events: DataFrame) -> DataFrame:
     """Per UTC reporting day, normalized source and applicant: distinct events and bad-status events."""
-    distinct_events = stream.dropDuplicates(["EVENT_ID"]).where(F.col("REPORTED_AT").isNotNull())
+    distinct_events = distinct_events.where(F.col("REPORTED_AT").isNotNull())
     bad = F.when(normalized_status("STATUS").isNull(), 1).otherwise(0)
     agg = distinct_events.groupBy(
         F.window("REPORTED_AT", "1 day").alias("day"), F.lower(F.trim("SOURCE")).alias("source"), "ID"
@@ -92,7 +107,8 @@ def daily_id_counts(stream: DataFrame) -> DataFrame:
 
 def run_status_counts(stream: DataFrame, root: str) -> KeyedSnapshotSink:
     sink = KeyedSnapshotSink(f"{root}/daily_ids", ["report_date", "source", "ID"])
-    writer = daily_id_counts(stream).writeStream.outputMode("update").foreachBatch(sink)
+    events = distinct_event_stream(stream, root)
+    writer = daily_id_counts(events).writeStream.outputMode("update").foreachBatch(sink)
     _run_to_end(writer, f"{root}/checkpoint")
     return sink
 

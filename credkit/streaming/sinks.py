@@ -17,36 +17,39 @@ from credkit.sources.storage import is_complete, list_children, write_output
 
 
 class AppendOnceSink:
-    """Appends each batch's rows that are new by ``key`` into ``<path>/batch=N``.
+    """Appends each batch's rows that are new by ``key`` as the folder ``<path>/batch=N``.
 
     ``prepare`` reduces a raw batch to one row per key (for example the
     earliest arrival of each event). Rows whose key an earlier batch already
     emitted are dropped with an anti-join against the committed output (key
-    column only). Batch N's partition is written with dynamic partition
-    overwrite, so a replayed batch replaces its own partition exactly.
+    column only). Each batch folder is one committed write; a replayed batch
+    whose folder is already committed is skipped (its content is a function of
+    the earlier, immutable folders and the same input rows), and a folder left
+    uncommitted by a stop is rewritten. Other streams can read ``<path>`` as a
+    file source and see each batch's rows exactly once.
     """
 
     def __init__(self, path: str, key: str, prepare: Callable[[DataFrame], DataFrame]):
         self.path, self.key, self.prepare = path.rstrip("/"), key, prepare
 
-    def emitted_keys(self, spark: SparkSession, before_batch: int) -> DataFrame | None:
-        if not any(n.startswith("batch=") for n in list_children(spark, self.path)):
-            return None
-        return spark.read.parquet(self.path).where(F.col("batch") < before_batch).select(self.key)
+    def committed_batches(self, spark: SparkSession) -> list[int]:
+        out = []
+        for name in list_children(spark, self.path):
+            if name.startswith("batch=") and is_complete(spark, f"{self.path}/{name}"):
+                out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        target = f"{self.path}/batch={batch_id}"
+        if is_complete(spark, target):
+            return
         rows = self.prepare(batch)
-        seen = self.emitted_keys(spark, batch_id)
-        if seen is not None:
+        earlier = [f"{self.path}/batch={b}" for b in self.committed_batches(spark) if b < batch_id]
+        if earlier:
+            seen = spark.read.schema(rows.schema).parquet(*earlier).select(self.key)
             rows = rows.join(seen, self.key, "left_anti")
-        (
-            rows.withColumn("batch", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(self.path)
-        )
+        write_output(rows, target)
 
     def table(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path).drop("batch")
