@@ -45,12 +45,17 @@ def apply_vocabulary(
     columns: list[str],
     suffix: str = "_facto",
     sizes: dict[str, int] | None = None,
+    handle_invalid: str = "skip",
 ) -> DataFrame:
-    """Add ``<col><suffix>`` = code (int) for each column, dropping rows whose value is null or unknown.
+    """Add ``<col><suffix>`` = code (int) for each column.
 
+    ``handle_invalid='skip'`` drops rows whose value is null or not in the
+    vocabulary; ``'keep'`` gives them the extra code k (the vocabulary size).
     Each column's lookup is broadcast when its proven size allows; otherwise
     the lookup is a shuffled join.
     """
+    if handle_invalid not in ("skip", "keep"):
+        raise ValueError(f"handle_invalid must be 'skip' or 'keep', not {handle_invalid!r}")
     sizes = sizes if sizes is not None else vocabulary_sizes(vocab)
     out = df
     for c in columns:
@@ -59,7 +64,10 @@ def apply_vocabulary(
         )
         if sizes.get(c, 0) <= BROADCAST_ROW_LIMIT:
             lk = F.broadcast(lk)
-        out = out.join(lk, out[c] == F.col(f"_v_{c}"), "inner").drop(f"_v_{c}")
+        how = "inner" if handle_invalid == "skip" else "left"
+        out = out.join(lk, out[c] == F.col(f"_v_{c}"), how).drop(f"_v_{c}")
+        if handle_invalid == "keep":
+            out = out.withColumn(f"{c}{suffix}", F.coalesce(F.col(f"{c}{suffix}"), F.lit(sizes.get(c, 0))))
     return out
 
 

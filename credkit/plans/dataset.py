@@ -58,11 +58,17 @@ def joined_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_tables(applications(spark, data_dir), credit_records(spark, data_dir))
 
 
-def label_records(joined: DataFrame) -> DataFrame:
-    """Rows with non-null STATUS plus ``status_code`` (frequency rank) and ``label``."""
+def label_records(joined: DataFrame, positive_statuses: list[str] | None = None) -> DataFrame:
+    """Rows with non-null STATUS plus ``status_code`` (frequency rank) and ``label``.
+
+    By default a record is good (label 1) when its status is one of the two
+    most frequent; ``positive_statuses`` names the good statuses instead.
+    """
     vocab = learn_vocabulary(joined.where(F.col("STATUS").isNotNull()), ["STATUS"])
-    coded = apply_vocabulary(joined, vocab, ["STATUS"], suffix="_code")
-    return coded.withColumnRenamed("STATUS_code", "status_code").withColumn("label", status_label("status_code"))
+    coded = apply_vocabulary(joined, vocab, ["STATUS"], suffix="_code").withColumnRenamed("STATUS_code", "status_code")
+    if positive_statuses is not None:
+        return coded.withColumn("label", F.when(F.col("STATUS").isin(*positive_statuses), 1).otherwise(0))
+    return coded.withColumn("label", status_label("status_code"))
 
 
 def split_joined(joined: DataFrame, fraction: float = 0.8) -> DataFrame:

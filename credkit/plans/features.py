@@ -6,7 +6,7 @@ scores) is fitted on training rows only and then applied to both splits.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorIndexer
+from pyspark.ml.feature import UnivariateFeatureSelector, VectorIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -91,9 +91,23 @@ def fit_pca(train: DataFrame, k: int, width: int = WIDTH):
     return principal_axes(stats["cov"], k)
 
 
-def select_by_anova(prepared: DataFrame, n_selected: int = 1, width: int = WIDTH) -> list[int]:
-    """Indices of the ``n_selected`` best features by train ANOVA F, in index order."""
-    table = anova_f_table(prepared.where(F.col("SPLIT") == "train"), width)
+def select_by_anova(prepared: DataFrame, n_selected: int = 1, width: int = WIDTH, mode: str = "f") -> list[int]:
+    """Indices of the ``n_selected`` best features on train, in index order.
+
+    ``mode='f'`` ranks by the ANOVA F statistic (ties by smaller index);
+    ``mode='p_value'`` uses Spark's ``UnivariateFeatureSelector``, which ranks
+    by p-value and can tie strong features whose p-values both round to 0.
+    """
+    train = prepared.where(F.col("SPLIT") == "train")
+    if mode == "p_value":
+        selector = UnivariateFeatureSelector(
+            featuresCol="_v", outputCol="_selected", labelCol="label", selectionMode="numTopFeatures"
+        ).setFeatureType("continuous").setLabelType("categorical").setSelectionThreshold(n_selected)
+        model = selector.fit(train.select(array_to_vector("features").alias("_v"), F.col("label").cast("double")))
+        return sorted(int(i) for i in model.selectedFeatures)
+    if mode != "f":
+        raise ValueError(f"unknown ANOVA selection mode {mode!r}")
+    table = anova_f_table(train, width)
     best = table.where(F.col("rank") <= n_selected).select("feature_index").collect()
     return sorted(int(r[0]) for r in best)
 
