@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credkit.operators.joins import BROADCAST_ROW_LIMIT
+
+# Vocabularies of at most this many values are applied as literal map
+# expressions; larger ones through a (size-checked) broadcast or shuffled join.
+INLINE_VOCABULARY_LIMIT = 256
 from credkit.operators.ordering import asc, desc, number_rows
 
 
@@ -57,8 +61,21 @@ def apply_vocabulary(
     if handle_invalid not in ("skip", "keep"):
         raise ValueError(f"handle_invalid must be 'skip' or 'keep', not {handle_invalid!r}")
     sizes = sizes if sizes is not None else vocabulary_sizes(vocab)
+    inline = [c for c in columns if sizes.get(c, 0) <= INLINE_VOCABULARY_LIMIT]
+    maps: dict[str, list] = {c: [] for c in inline}
+    if inline:
+        # Small vocabularies (bounded by the limit above) become literal maps: no join at all.
+        for r in vocab.where(F.col("column_name").isin(*inline)).select("column_name", "value", "code").collect():
+            maps[r[0]] += [F.lit(r[1]), F.lit(r[2])]
     out = df
     for c in columns:
+        if c in inline:
+            code = F.try_element_at(F.create_map(*maps[c]), F.col(c)) if maps[c] else F.lit(None).cast("int")
+            if handle_invalid == "keep":
+                out = out.withColumn(f"{c}{suffix}", F.coalesce(code, F.lit(sizes.get(c, 0))).cast("int"))
+            else:
+                out = out.withColumn(f"{c}{suffix}", code.cast("int")).where(F.col(f"{c}{suffix}").isNotNull())
+            continue
         lk = vocab.where(F.col("column_name") == c).select(
             F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"{c}{suffix}")
         )

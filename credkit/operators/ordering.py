@@ -69,6 +69,13 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_index") ->
 
 
 def running_total(df: DataFrame, order: list[Column], weight: str, name: str = "running") -> DataFrame:
+    """Inclusive running sum of ``weight`` in the global order ``order`` (see :func:`running_total_with_sum`)."""
+    return running_total_with_sum(df, order, weight, name)[0]
+
+
+def running_total_with_sum(
+    df: DataFrame, order: list[Column], weight: str, name: str = "running"
+) -> tuple[DataFrame, int]:
     """Inclusive running sum of ``weight`` in the global order ``order``.
 
     Within each range partition the sum is taken batch by batch in pandas
@@ -89,8 +96,8 @@ def running_total(df: DataFrame, order: list[Column], weight: str, name: str = "
             yield pdf
 
     tagged = checkpointed(sorted_df.mapInPandas(cumulate, out_schema))
-    offset, _ = _partition_offsets(tagged, weight)
-    return tagged.withColumn(name, offset + F.col(local_name)).drop(_PART, local_name)
+    offset, total = _partition_offsets(tagged, weight)
+    return tagged.withColumn(name, offset + F.col(local_name)).drop(_PART, local_name), total
 
 
 def train_count(n: int, fraction: float) -> int:
@@ -137,3 +144,43 @@ def zip_by_position(
     return lnum.join(rnum, index, "inner")
 
 
+
+
+def split_by_leading_key(
+    df: DataFrame,
+    key: str,
+    rest_order: list[Column],
+    fraction: float = 0.8,
+    split_col: str = "SPLIT",
+) -> DataFrame:
+    """Same result as :func:`ordered_split` for the order ``[asc(key)] + rest_order``, without a global sort.
+
+    Rows are counted per key (map-side partial aggregation), and a running
+    total over the distinct keys, in key order, finds the one key whose rows
+    straddle the cut. Rows of earlier keys are train and rows of later keys
+    are test by comparison alone; only the boundary key's rows are numbered
+    (range-partitioned by ``rest_order``, so even a hot key is spread over
+    tasks). Null keys sort first.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_w"))
+    cum, n = running_total_with_sum(counts, [asc(key)], "_w", "_cum")
+    cut = train_count(int(n), fraction)
+    if cut == 0:
+        return df.withColumn(split_col, F.lit("test"))
+    if cut >= n:
+        return df.withColumn(split_col, F.lit("train"))
+    found = cum.where((F.col("_cum") - F.col("_w") < F.lit(cut)) & (F.col("_cum") >= F.lit(cut)))
+    boundary = found.select(key, (F.col("_cum") - F.col("_w")).alias("_before")).collect()[0]
+    b_key, before = boundary[0], int(boundary[1])
+    k = F.col(key)
+    at_boundary = k.eqNullSafe(F.lit(b_key))
+    if b_key is None:
+        earlier = F.lit(False)
+    else:
+        earlier = k.isNull() | (k < F.lit(b_key))
+    others = df.where(~at_boundary).withColumn(split_col, F.when(earlier, "train").otherwise("test"))
+    numbered, _ = number_rows(df.where(at_boundary), rest_order, "_local_index")
+    inside = numbered.withColumn(
+        split_col, F.when(F.col("_local_index") <= F.lit(cut - before), "train").otherwise("test")
+    ).drop("_local_index")
+    return others.unionByName(inside)

@@ -18,7 +18,7 @@ from credkit.operators.joins import (
     orphan_credit_rows,
     orphan_ids,
 )
-from credkit.operators.ordering import asc, desc, number_rows, ordered_split as split_in_order
+from credkit.operators.ordering import asc, desc, number_rows, split_by_leading_key
 from credkit.plans.sql_common import (
     APPLICATION_COLUMN_LIST,
     JOINED_CTE,
@@ -26,7 +26,7 @@ from credkit.plans.sql_common import (
     LABELLED_CTE,
     SPLIT_CTE,
 )
-from credkit.sources.storage import new_run_dir, write_output
+from credkit.sources.storage import checkpointed, new_run_dir, write_output
 from credkit.sources.tables import (
     APPLICATION_ATTRIBUTES,
     APPLICATION_COLUMNS,
@@ -72,8 +72,12 @@ def label_records(joined: DataFrame, positive_statuses: list[str] | None = None)
 
 
 def split_joined(joined: DataFrame, fraction: float = 0.8) -> DataFrame:
-    """The joined rows with SPLIT 'train' for the leading share in join order, else 'test'."""
-    return split_in_order(joined, joined_order(), fraction)
+    """The joined rows with SPLIT 'train' for the leading share in join order, else 'test'.
+
+    The result is materialized once in the shared checkpoint folder, since
+    every consumer reads it more than once (vocabulary learning, then encoding).
+    """
+    return checkpointed(split_by_leading_key(joined, "ID", joined_order()[1:], fraction))
 
 
 def keep_present_rows(df: DataFrame, columns: list[str], fraction: float) -> DataFrame:
@@ -224,7 +228,7 @@ ROW_INDEX_SQL = f"WITH {JOINED_CTE} SELECT row_number() OVER (ORDER BY {JOINED_O
 def ordered_split(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> DataFrame:
     """credit_record cut into a leading train share and a trailing test part in (ID, month desc, STATUS) order."""
     credit = credit_records(spark, data_dir)
-    return split_in_order(credit, credit_order(), fraction).select("ID", "MONTHS_BALANCE", "STATUS", "SPLIT")
+    return split_by_leading_key(credit, "ID", credit_order()[1:], fraction).select("ID", "MONTHS_BALANCE", "STATUS", "SPLIT")
 
 
 ORDERED_SPLIT_SQL = """WITH numbered AS (
