@@ -28,12 +28,12 @@ def assemble(df: DataFrame, columns: list[str], out: str = "features") -> DataFr
     return df.where(cond).withColumn(out, F.array(*[F.col(c).cast("double") for c in columns]))
 
 
-def l1_normalized_columns(columns: list[Column]) -> Column:
-    """Array of the values divided by the sum of their absolute values; all-zero rows stay as they are."""
+def l1_norm(columns: list[Column]) -> Column:
+    """Sum of the absolute values of ``columns``, added left to right."""
     total = None
     for c in columns:
         total = F.abs(c) if total is None else total + F.abs(c)
-    return F.when(total > 0, F.array(*[c / total for c in columns])).otherwise(F.array(*columns))
+    return total
 
 
 def l1_normalize(features: Column | str) -> Column:

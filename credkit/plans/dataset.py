@@ -26,7 +26,7 @@ from credkit.plans.sql_common import (
     LABELLED_CTE,
     SPLIT_CTE,
 )
-from credkit.sources.storage import checkpointed, new_run_dir, write_output
+from credkit.sources.storage import checkpointed, new_run_dir, spread, write_output
 from credkit.sources.tables import (
     APPLICATION_ATTRIBUTES,
     APPLICATION_COLUMNS,
@@ -55,7 +55,8 @@ ENCODED_COLUMNS = CATEGORY_COLUMNS + ["STATUS"]
 
 
 def joined_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return join_tables(applications(spark, data_dir), credit_records(spark, data_dir))
+    """The application-credit join; credit rows are spread over all cores when stored in few files."""
+    return join_tables(applications(spark, data_dir), spread(credit_records(spark, data_dir)))
 
 
 def label_records(joined: DataFrame, positive_statuses: list[str] | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ from credkit.operators.vectors import (
     covariance_table,
     dot_rows,
     l1_normalize,
-    l1_normalized_columns,
+    l1_norm,
     principal_axes,
     slice_array,
 )
@@ -40,6 +40,7 @@ from credkit.plans.dataset import (
     split_joined,
 )
 from credkit.plans.sql_common import JOINED_CTE, SPLIT_CTE
+from credkit.sources.storage import spread
 from credkit.sources.tables import CATEGORY_COLUMNS, FEATURE_NAMES, JOINED_COLUMNS, NUMERIC_FEATURES
 
 WIDTH = len(FEATURE_NAMES)
@@ -65,11 +66,19 @@ def prepare_from_split(split: DataFrame, normalize: str = "l1", presence_fractio
     cond = F.lit(True)
     for c in NUMERIC_FEATURES:
         cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
-    values = [F.col(c).cast("double") for c in CODED_FEATURES]
-    features = l1_normalized_columns(values) if normalize == "l1" else F.array(*values)
     if normalize not in ("l1", "none"):
         raise ValueError(f"unknown normalization {normalize!r}; use 'l1' or 'none'")
-    return coded.where(cond).select("ID", "MONTHS_BALANCE", "SPLIT", "label", features.alias("features"))
+    values = [F.col(c).cast("double") for c in CODED_FEATURES]
+    rows = coded.where(cond)
+    if normalize == "l1":
+        # The norm is its own column, computed once per row, not repeated in every entry.
+        rows = rows.withColumn("_l1", l1_norm(values))
+        features = F.when(F.col("_l1") > 0, F.array(*[v / F.col("_l1") for v in values])).otherwise(F.array(*values))
+    else:
+        features = F.array(*values)
+    prepared = rows.select("ID", "MONTHS_BALANCE", "SPLIT", "label", features.alias("features"))
+    # Iterative consumers (model fits, moment passes) need the rows spread over all cores.
+    return spread(prepared)
 
 
 def prepared_features(
