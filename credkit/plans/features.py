@@ -40,7 +40,6 @@ from credkit.plans.dataset import (
     split_joined,
 )
 from credkit.plans.sql_common import JOINED_CTE, SPLIT_CTE
-from credkit.sources.storage import spread
 from credkit.sources.tables import CATEGORY_COLUMNS, FEATURE_NAMES, JOINED_COLUMNS, NUMERIC_FEATURES
 
 WIDTH = len(FEATURE_NAMES)
@@ -77,8 +76,11 @@ def prepare_from_split(split: DataFrame, normalize: str = "l1", presence_fractio
     else:
         features = F.array(*values)
     prepared = rows.select("ID", "MONTHS_BALANCE", "SPLIT", "label", features.alias("features"))
-    # Iterative consumers (model fits, moment passes) need the rows spread over all cores.
-    return spread(prepared)
+    # Learned steps (moments, principal axes, model fits) sum and sample per partition: a layout
+    # fixed by row content, spread over all cores, makes them repeat exactly from run to run.
+    n = max(prepared.sparkSession.sparkContext.defaultParallelism, prepared.rdd.getNumPartitions())
+    keys = ["ID", "MONTHS_BALANCE", "SPLIT", "label", "features"]
+    return prepared.repartition(n, *keys).sortWithinPartitions(*keys)
 
 
 def prepared_features(
