@@ -21,6 +21,7 @@ from credkit.sources.storage import checkpointed
 
 _PART = "_part"
 _MID = "_mid"
+_TIE = "_tie"
 
 
 def asc(name: str) -> Column:
@@ -34,8 +35,11 @@ def desc(name: str) -> Column:
 
 
 def _tag_sorted(df: DataFrame, order: list[Column]) -> DataFrame:
+    # Equal rows are interchangeable; the last sort key lets the range partitioner split a large group of them.
     tagged = (
-        df.orderBy(*order)
+        df.withColumn(_TIE, F.monotonically_increasing_id())
+        .orderBy(*order, F.col(_TIE))
+        .drop(_TIE)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
     )

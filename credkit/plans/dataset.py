@@ -26,7 +26,7 @@ from credkit.plans.sql_common import (
     LABELLED_CTE,
     SPLIT_CTE,
 )
-from credkit.sources.storage import checkpointed, new_run_dir, spread, write_output
+from credkit.sources.storage import checkpointed, new_run_dir, write_output
 from credkit.sources.tables import (
     APPLICATION_ATTRIBUTES,
     APPLICATION_COLUMNS,
@@ -55,8 +55,8 @@ ENCODED_COLUMNS = CATEGORY_COLUMNS + ["STATUS"]
 
 
 def joined_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The application-credit join; credit rows are spread over all cores when stored in few files."""
-    return join_tables(applications(spark, data_dir), spread(credit_records(spark, data_dir)))
+    """The application-credit join."""
+    return join_tables(applications(spark, data_dir), credit_records(spark, data_dir))
 
 
 def label_records(joined: DataFrame, positive_statuses: list[str] | None = None) -> DataFrame:
@@ -197,7 +197,7 @@ def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     vocab = learn_vocabulary(joined.where(F.col("STATUS").isNotNull()), ["STATUS"])
     # Left join: rows with null STATUS stay, with a null label.
     lk = vocab.where(F.col("column_name") == "STATUS").select(F.col("value").alias("_v"), F.col("code").alias("_code"))
-    with_code = joined.join(F.broadcast(lk), joined["STATUS"] == F.col("_v"), "left")
+    with_code = joined.join(lk, joined["STATUS"] == F.col("_v"), "left")
     trimmed = F.trim(F.col("STATUS"))
     status_int = F.when(trimmed.rlike("^[+-]?[0-9]+$"), trimmed.try_cast("int"))
     label = F.when(F.col("_code").isNull(), F.lit(None)).when(F.col("_code") <= 1, F.lit(1.0)).otherwise(F.lit(0.0))

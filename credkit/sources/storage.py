@@ -1,39 +1,30 @@
 """Where jobs write, and how they write safely.
 
 Jobs write to shared storage (HDFS, object stores or a shared mount), never a
-machine-local temporary folder. The default root for job outputs is the folder
-the cluster names in ``spark.checkpoint.dir``; a caller may instead name a root
-with ``credkit.output.dir``. Output writes are all-or-nothing: Spark's commit
-protocol publishes a folder together with its ``_SUCCESS`` marker, so a folder
-without the marker is the remains of an interrupted attempt.
+machine-local temporary folder. The root for job outputs is looked up in one
+order on every master: the folder named by ``credkit.output.dir``, the shared
+folder the cluster names in ``spark.checkpoint.dir``, then a folder under the
+session's warehouse. Output writes are all-or-nothing: Spark's commit protocol
+publishes a folder together with its ``_SUCCESS`` marker.
 """
 
 from __future__ import annotations
 
-import tempfile
+import atexit
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_ROOT_CONF = "credkit.output.dir"
+_tables_dirs: dict[str, str] = {}
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session; raises if none is set."""
-    current = spark.sparkContext.getCheckpointDir()
+    """The shared folder for intermediate data: the cluster's checkpoint folder, else one under the warehouse."""
+    current = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir() or configured
-    if spark.sparkContext.master.startswith("local"):
-        # A local session runs on one machine, so a scratch folder is shared by all its tasks.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="credkit-checkpoints-"))
-        return spark.sparkContext.getCheckpointDir()
-    raise RuntimeError(
-        "No checkpoint folder: set spark.checkpoint.dir to a shared location before running credkit jobs"
-    )
+        return current.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_credkit"
 
 
 def output_root(spark: SparkSession) -> str:
@@ -41,7 +32,7 @@ def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_ROOT_CONF, None)
     if root:
         return root.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/credkit-output"
+    return checkpoint_dir(spark) + "/credkit-output"
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
@@ -77,16 +68,16 @@ def write_output(
 ) -> str:
     """Write ``df`` to ``path`` as one committed output.
 
-    A committed output at ``path`` is never replaced unless ``overwrite`` is
-    asked for (``FileExistsError`` otherwise). Leftovers of an interrupted
-    attempt (a folder without ``_SUCCESS``) are replaced, so a rerun after a
-    stop produces the same table.
+    An existing folder is never replaced unless ``overwrite`` is asked for
+    (``FileExistsError`` otherwise), with one exception: the remains of a
+    stopped attempt, a folder that holds nothing but Spark's ``_temporary``
+    folder, are written over, so a rerun after a stop produces the same table.
     """
     spark = df.sparkSession
-    if path_exists(spark, path) and is_complete(spark, path) and not overwrite:
+    exists = path_exists(spark, path)
+    if exists and not overwrite and set(list_children(spark, path)) - {"_temporary"}:
         raise FileExistsError(f"output exists: {path}; pass overwrite=True to replace it")
-    mode = "overwrite" if path_exists(spark, path) else "errorifexists"
-    writer = df.write.mode(mode).format(fmt)
+    writer = df.write.mode("overwrite" if exists else "errorifexists").format(fmt)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     if partition_by:
@@ -95,20 +86,37 @@ def write_output(
     return path
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
+def tables_dir(spark: SparkSession) -> str:
+    """This application's own folder for materialized tables; removed when the application ends."""
+    app = spark.sparkContext.applicationId
+    if app not in _tables_dirs:
+        path = f"{checkpoint_dir(spark)}/credkit-tables/{uuid.uuid4().hex}"
+        fs, hpath = _fs_path(spark, path)
+        _tables_dirs[app] = path
+
+        def remove() -> None:
+            try:
+                fs.delete(hpath, True)
+            except Exception as e:  # the JVM may have ended first; the checkpoint folder's retention then applies
+                print(f"left {path}: {type(e).__name__}")
+
+        atexit.register(remove)
+    return _tables_dirs[app]
+
+
+def checkpointed(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """Materialize ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     This cuts the lineage: later steps see exactly the rows that were written
     (for example offsets computed from partition sizes stored as columns), and
     a lost executor re-reads the table instead of recomputing it, possibly
-    differently. Parquet is columnar and compressed, so this is cheaper than
-    an RDD checkpoint. The tables live under ``<checkpoint dir>/credkit-tables``
-    and follow the checkpoint folder's retention.
+    differently. Spark also knows the size of a written table, so it picks
+    broadcast or shuffled joins itself. The table goes when the application ends.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/credkit-tables/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spread(spark.read.schema(df.schema).parquet(path))
+    path = f"{tables_dir(spark)}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path, compression=compression)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
@@ -117,16 +125,3 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``min_partitions`` tasks (default: the session's parallelism).
-
-    For CPU-heavy per-row work on inputs stored in very few files or row
-    groups. Inputs that already have enough partitions, as any large table
-    does, are returned unchanged, so this costs nothing at scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
