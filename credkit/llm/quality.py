@@ -28,15 +28,21 @@ COMMON_WORDS = {
 }
 
 
-def _windows(words: str) -> Column:
-    """Hashes of all runs of WINDOW (8) words: pairs of words, pairs of pairs, pairs of those."""
+def _joined(hashes: str, by: int) -> Column:
+    """Each hash combined with the one ``by`` places further on."""
+    n = F.greatest(F.size(hashes) - by, F.lit(0))
+    return F.zip_with(F.slice(hashes, 1, n), F.slice(hashes, 1 + by, n), lambda a, b: F.xxhash64(a, b))
 
-    def joined(hashes: Column, by: int) -> Column:
-        n = F.size(hashes) - by
-        return F.zip_with(F.slice(hashes, 1, n), F.slice(hashes, 1 + by, n), lambda a, b: F.xxhash64(a, b))
 
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    return F.when(F.size(words) >= WINDOW, joined(joined(joined(hashes, 1), 2), 4)).otherwise(F.array().cast("array<bigint>"))
+def _with_windows(read: DataFrame) -> DataFrame:
+    """Add ``_windows``, hashes of all runs of WINDOW (8) words: pairs of words, pairs of pairs, pairs of those.
+
+    Each step is a column of its own, so that it is computed once per text.
+    """
+    read = read.withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
+    for name, of, by in (("_pairs", "_hashes", 1), ("_fours", "_pairs", 2), ("_windows", "_fours", 4)):
+        read = read.withColumn(name, _joined(of, by))
+    return read
 
 
 def _covered(windows: str) -> Column:
@@ -84,7 +90,8 @@ def measured(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", *c
     """Counts of each text that the rules need, with the ``carried`` columns."""
     common = F.create_map(*[x for k, v in COMMON_WORDS.items() for x in (F.lit(k), F.lit(v))])
     read = docs.select(*carried, text_of(text_col).alias("_text"), F.col(lang_col).alias("_lang"))
-    read = read.withColumn("_words", word_array(F.col("_text"))).withColumn("_windows", _windows("_words"))
+    read = read.withColumn("_words", word_array(F.col("_text")))
+    read = _with_windows(read)
     read = read.withColumn("_common", F.try_element_at(common, F.coalesce("_lang", F.lit(""))))
     lines = F.filter(F.split("_text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     read = read.withColumn("_lines", lines)
