@@ -7,10 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from credkit.llm.exact_dedup import exact_duplicates
+from credkit.llm.language_model import score_documents
+from credkit.llm.line_dedup import line_report
 from credkit.llm.mixing import mix_report
 from credkit.llm.packing import pack_documents
+from credkit.llm.personal_data import find_personal_data
 from credkit.llm.quality import quality_report
 from credkit.llm.shuffle import shard_documents as shard
+from credkit.llm.similarity import similar_documents
 from credkit.llm.text import documents
 from credkit.llm.token_files import stored_token_index
 
@@ -20,11 +24,31 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def mark_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in each document."""
+    return find_personal_data(documents(spark, data_dir))
+
+
+def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of each document under a language model trained on the others."""
+    return score_documents(documents(spark, data_dir))
+
+
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words taken of each document when sources are mixed to weights 5, 2, 1 in turn."""
     return mix_report(documents(spark, data_dir))
 
 
+def mark_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of each document that occurred before, exactly or with one word changed."""
+    return line_report(documents(spark, data_dir))
+
+
+def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share 85% of their four-word shingles."""
+    return similar_documents(documents(spark, data_dir), width=4, percent=85).drop("text_hash")
+
+
 def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of all documents, written to compressed files and indexed from what is read back."""
     return stored_token_index(documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"))

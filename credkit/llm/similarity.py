@@ -238,3 +238,21 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col
     return sets.join(named, "signature", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash"
     )
+
+
+def without_similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The input's rows and columns, one document of each component: the one whose doc_id names it.
+
+    Documents without an id of their own stay only if no other document of
+    their component has one; of rows that share the smallest id one stays.
+    """
+    held = checkpointed(
+        docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.monotonically_increasing_id().alias("place"))
+    )
+    # Places are distinct, so they can stand for the documents; ids only decide who stays.
+    rows = held.select("place", F.col("row")[id_col].cast("long").alias("id"), F.col("row")[text_col].alias("text"))
+    found = checkpointed(similar_documents(rows, width, percent, "place", "text").select(F.col("doc_id").alias("place"), "component_id"))
+    first = found.join(rows.select("place", "id"), "place").groupBy("component_id").agg(
+        F.min_by("place", F.struct(F.col("id").isNull(), "id", "place")).alias("place")
+    )
+    return held.join(first.select("place"), "place", "left_semi").select("row.*")
