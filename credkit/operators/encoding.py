@@ -4,8 +4,8 @@ A vocabulary is a small table (column_name, value, n, code): code 0 is the most
 frequent non-null value, ties broken by value ascending; text is compared
 exactly. Vocabularies are learned with one distributed aggregation over all
 columns at once and ranked with the distributed numbering of
-:mod:`credkit.operators.ordering`, then applied with broadcast lookup joins
-(size-checked), so no per-column driver loop touches data rows.
+:mod:`credkit.operators.ordering` and stored, then applied with joins; Spark
+knows the stored size and broadcasts a vocabulary only if it is small.
 """
 
 from __future__ import annotations
@@ -13,12 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from credkit.operators.joins import BROADCAST_ROW_LIMIT
-
-# Vocabularies of at most this many values are applied as literal map
-# expressions; larger ones through a (size-checked) broadcast or shuffled join.
-INLINE_VOCABULARY_LIMIT = 256
 from credkit.operators.ordering import asc, desc, number_rows
+from credkit.sources.storage import checkpointed
 
 
 def learn_vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -27,8 +23,8 @@ def learn_vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     numbered, _ = number_rows(counts, [asc("column_name"), desc("n"), asc("value")], "_pos")
     starts = numbered.groupBy("column_name").agg(F.min("_pos").alias("_start"))
-    return (
-        numbered.join(F.broadcast(starts), "column_name")
+    return checkpointed(
+        numbered.join(starts, "column_name")
         .select(
             "column_name",
             "value",
@@ -55,32 +51,15 @@ def apply_vocabulary(
 
     ``handle_invalid='skip'`` drops rows whose value is null or not in the
     vocabulary; ``'keep'`` gives them the extra code k (the vocabulary size).
-    Each column's lookup is broadcast when its proven size allows; otherwise
-    the lookup is a shuffled join.
     """
     if handle_invalid not in ("skip", "keep"):
         raise ValueError(f"handle_invalid must be 'skip' or 'keep', not {handle_invalid!r}")
     sizes = sizes if sizes is not None else vocabulary_sizes(vocab)
-    inline = [c for c in columns if sizes.get(c, 0) <= INLINE_VOCABULARY_LIMIT]
-    maps: dict[str, list] = {c: [] for c in inline}
-    if inline:
-        # Small vocabularies (bounded by the limit above) become literal maps: no join at all.
-        for r in vocab.where(F.col("column_name").isin(*inline)).select("column_name", "value", "code").collect():
-            maps[r[0]] += [F.lit(r[1]), F.lit(r[2])]
     out = df
     for c in columns:
-        if c in inline:
-            code = F.try_element_at(F.create_map(*maps[c]), F.col(c)) if maps[c] else F.lit(None).cast("int")
-            if handle_invalid == "keep":
-                out = out.withColumn(f"{c}{suffix}", F.coalesce(code, F.lit(sizes.get(c, 0))).cast("int"))
-            else:
-                out = out.withColumn(f"{c}{suffix}", code.cast("int")).where(F.col(f"{c}{suffix}").isNotNull())
-            continue
         lk = vocab.where(F.col("column_name") == c).select(
             F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"{c}{suffix}")
         )
-        if sizes.get(c, 0) <= BROADCAST_ROW_LIMIT:
-            lk = F.broadcast(lk)
         how = "inner" if handle_invalid == "skip" else "left"
         out = out.join(lk, out[c] == F.col(f"_v_{c}"), how).drop(f"_v_{c}")
         if handle_invalid == "keep":
@@ -106,7 +85,7 @@ def label_index(train: DataFrame, label_col: str = "label") -> DataFrame:
 def apply_label_index(df: DataFrame, index: DataFrame, label_col: str = "label") -> DataFrame:
     """Add ``indexed_label``; a label absent from the index raises an error when evaluated."""
     joined = df.withColumn("_label_text", F.col(label_col).cast("string")).join(
-        F.broadcast(index.withColumnRenamed("label_text", "_label_text")), "_label_text", "left"
+        index.withColumnRenamed("label_text", "_label_text"), "_label_text", "left"
     )
     checked = F.when(
         F.col("indexed_label").isNull(),

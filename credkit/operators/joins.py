@@ -1,4 +1,4 @@
-"""Joins between the application and credit tables, and lookup joins.
+"""Joins between the application and credit tables.
 
 The application-credit join is an inner equi-join on ``ID``. One applicant
 (for example a bulk test account) may hold a large share of the credit rows;
@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 
 from credkit.sources.tables import JOINED_COLUMNS
 
-# Lookup tables (vocabularies, small mappings) are broadcast only when a count
-# proves them at most this many rows; larger ones use a shuffled join.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def join_records(applications: DataFrame, credit: DataFrame) -> DataFrame:
     """One row per (application row, credit row) pair with equal, non-null ID.
@@ -28,17 +24,6 @@ def join_records(applications: DataFrame, credit: DataFrame) -> DataFrame:
     return applications.join(credit, "ID", "inner").select(*JOINED_COLUMNS)
 
 
-def lookup_join(df: DataFrame, lookup: DataFrame, on, how: str = "inner", n_rows: int | None = None) -> DataFrame:
-    """Join with a lookup table, broadcasting it only when its size is proven small.
-
-    ``n_rows`` may be passed when the size is already known; otherwise the
-    lookup is counted (lookups are aggregated, so this is cheap).
-    """
-    size = lookup.count() if n_rows is None else n_rows
-    side = F.broadcast(lookup) if size <= BROADCAST_ROW_LIMIT else lookup
-    return df.join(side, on, how)
-
-
 def orphan_ids(applications: DataFrame, credit: DataFrame) -> DataFrame:
     """IDs present on only one side: (ID, side, n_rows).
 

@@ -57,7 +57,7 @@ class ChangeMergedTable:
     def applied_change_ids(self) -> DataFrame:
         if not list_children(self.spark, f"{self.root}/applied"):
             return self.spark.createDataFrame([], "CHANGE_ID bigint")
-        return self.spark.read.parquet(f"{self.root}/applied").select("CHANGE_ID")
+        return self.spark.read.schema("CHANGE_ID bigint").parquet(f"{self.root}/applied/*")
 
     def apply(self, changes: DataFrame) -> int:
         """Apply a batch of changes; returns the new version number."""

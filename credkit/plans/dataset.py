@@ -26,7 +26,7 @@ from credkit.plans.sql_common import (
     LABELLED_CTE,
     SPLIT_CTE,
 )
-from credkit.sources.storage import checkpointed, new_run_dir, write_output
+from credkit.sources.storage import checkpointed, is_complete, new_run_dir, write_output
 from credkit.sources.tables import (
     APPLICATION_ATTRIBUTES,
     APPLICATION_COLUMNS,
@@ -252,12 +252,15 @@ def build_train_test_tables(
 
     Writes ``<output_dir>/train`` and ``<output_dir>/test`` (Parquet). An
     existing committed table is never replaced unless ``overwrite``; a rerun
-    after an interrupted attempt rewrites the same rows. Returns the stored
+    after an interrupted attempt writes what is missing. Returns the stored
     rows read back, with SPLIT.
     """
     out = output_dir or new_run_dir(spark, "build_train_test_tables")
     split = split_joined(joined_table(spark, data_dir), fraction)
-    for part in ("train", "test"):
+    missing = [part for part in ("train", "test") if overwrite or not is_complete(spark, f"{out}/{part}")]
+    if not missing:
+        raise FileExistsError(f"both tables exist under {out}; pass overwrite=True to replace them")
+    for part in missing:
         write_output(split.where(F.col("SPLIT") == part).select(*JOINED_COLUMNS), f"{out}/{part}", overwrite=overwrite)
     return read_split_tables(spark, out)
 

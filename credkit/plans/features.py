@@ -75,12 +75,7 @@ def prepare_from_split(split: DataFrame, normalize: str = "l1", presence_fractio
         features = F.when(F.col("_l1") > 0, F.array(*[v / F.col("_l1") for v in values])).otherwise(F.array(*values))
     else:
         features = F.array(*values)
-    prepared = rows.select("ID", "MONTHS_BALANCE", "SPLIT", "label", features.alias("features"))
-    # Learned steps (moments, principal axes, model fits) sum and sample per partition: a layout
-    # fixed by row content, spread over all cores, makes them repeat exactly from run to run.
-    n = max(prepared.sparkSession.sparkContext.defaultParallelism, prepared.rdd.getNumPartitions())
-    keys = ["ID", "MONTHS_BALANCE", "SPLIT", "label", "features"]
-    return prepared.repartition(n, *keys).sortWithinPartitions(*keys)
+    return rows.select("ID", "MONTHS_BALANCE", "SPLIT", "label", features.alias("features"))
 
 
 def prepared_features(

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from credkit.functions.columns import normalized_status, utc_date
 from credkit.plans.quality import first_arrivals
-from credkit.sources.storage import new_run_dir, path_exists, write_output
+from credkit.sources.storage import is_file, list_children, new_run_dir, path_exists, write_output
 from credkit.sources.tables import STATUS_FEED_SCHEMA, credit_records, table_path
 from credkit.streaming.sinks import AppendOnceSink, KeyedSnapshotSink
 
@@ -41,7 +41,7 @@ def feed_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: int
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = feed_path.rstrip("/")
-    if os.path.isfile(path):
+    if is_file(spark, path):
         # A single file: address it through a one-file glob under its folder.
         folder, name = os.path.split(path)
         reader = reader.option("basePath", folder)
@@ -157,12 +157,13 @@ def append_feed_to_credit_record(spark: SparkSession, data_dir: str, output_dir:
     """Monthly credit table with the latest streamed status folded in; the merged table is written.
 
     The merged table is a function of credit_record and the feed's final
-    state only, so rerunning (or restarting) writes the same rows, and a
-    committed merge is reused rather than rewritten.
+    state only. It is stored by the number of feed batches it includes: a
+    rerun without new events reuses it, and a grown feed gives a new merge.
     """
     root = output_dir or new_run_dir(spark, "append_feed_to_credit_record")
     latest = stream_latest_monthly_status(spark, data_dir, f"{root}/feed")
-    target = f"{root}/credit_record"
+    batches = sum(name.isdigit() for name in list_children(spark, f"{root}/feed/checkpoint/commits"))
+    target = f"{root}/credit_record/batches={batches}"
     if not path_exists(spark, f"{target}/_SUCCESS"):
         write_output(merge_latest_into_credit(credit_records(spark, data_dir), latest), target)
     return spark.read.parquet(target)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 from credkit.plans import dataset
 
 CASES = [

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 from credkit.plans import features
 
 CASES = [

@@ -6,7 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck, rows_of_spark
+from table_checks import assert_same_rows, duck, rows_of_spark
 from credkit.plans import dataset, ingest
 from credkit.sources.csv_files import infer_csv_types, read_csv, schema_from_types, write_csv
 from credkit.sources.tables import CREDIT_SCHEMA, JOINED_SCHEMA, RAW_UPLOAD_LINES_SCHEMA

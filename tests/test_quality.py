@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck, rows_of_spark
+from table_checks import assert_same_rows, duck, rows_of_spark
 from credkit.plans import quality
 from credkit.plans.changes import ChangeMergedTable
 from credkit.sources.tables import APPLICATION_CHANGES_SCHEMA, APPLICATION_SCHEMA

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 from credkit.operators.metrics import (
     accuracy_from_counts,
     confusion_counts,

@@ -7,7 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck, rows_of_spark
+from table_checks import assert_same_rows, duck, rows_of_spark
 from credkit.plans import quality
 from credkit.sources.tables import read_table
 from credkit.streaming import feed
