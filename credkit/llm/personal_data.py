@@ -16,6 +16,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -148,7 +149,7 @@ class SpanModel:
             j, kind = i, before
         return out[::-1]
 
-    def fit(self, examples: list[tuple[list[str], list[tuple[int, int, int]]]], rounds: int = 25, rate: float = 0.5) -> SpanModel:
+    def fit(self, examples: list[tuple[list[str], list[tuple[int, int, int]]]], rounds: int = 40, rate: float = 0.5) -> SpanModel:
         """Maximum likelihood by gradient ascent; an example is a list of words and its spans."""
         prepared = [(len(w), self.candidates(w), _division(len(w), s)) for w, s in examples]
         squares = [np.full_like(self.weights, 1e-3), np.full_like(self.pairs, 1e-3)]
@@ -258,8 +259,7 @@ def model_spans(text: str, model: SpanModel) -> list[Span]:
             words = list(_WORD.finditer(text, max(position, start - 80), start))[-2:]
         words.append(_WORD.match(text, start))
         position = words[-1].end()
-        after = _WORD.search(text, position)
-        if after:
+        for after in islice(_WORD.finditer(text, position), 2):
             words.append(after)
             position = after.end()
     if words:

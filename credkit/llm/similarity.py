@@ -221,7 +221,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col
     nodes = sets.where("n_shingles > 0").groupBy("signature").agg(F.min("text_hash").alias("node"), F.min("doc_id").alias("first_id"))
     nodes = checkpointed(nodes)
     own = sets.join(nodes.select("signature", F.col("node").alias("text_hash")).distinct(), ["signature", "text_hash"], "left_semi")
-    keyed = own.select(F.col("text_hash").alias("node"), F.explode("keys").alias("key"))
+    # Dealt by key once, for the counts and for the join.
+    keyed = own.select(F.col("text_hash").alias("node"), F.explode("keys").alias("key")).repartition("key")
     shared = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub != other").drop("other")
     members = checkpointed(keyed.join(shared, "key").select("hub", "node").distinct())
     # Very large blocks are cut, and every pair of their cuts is a block.
@@ -230,7 +231,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col
     dealt = dealt.withColumn("j", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1)))
     block = F.xxhash64("hub", F.least("i", "j"), F.greatest("i", "j")).alias("block")
     dealt = checkpointed(dealt.select(block, "node"))
-    texts = read.join(dealt, F.col("text_hash") == F.col("node")).select("block", "node", "text")
+    # Candidates grow with the corpus, so the plan is a shuffled join at every size.
+    texts = read.join(dealt.hint("merge"), F.col("text_hash") == F.col("node")).select("block", "node", "text")
     linked = components(checkpointed(_block_links(texts, width, percent)))
     grouped = checkpointed(nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node")))
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
