@@ -231,8 +231,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col
     dealt = dealt.withColumn("j", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1)))
     block = F.xxhash64("hub", F.least("i", "j"), F.greatest("i", "j")).alias("block")
     dealt = checkpointed(dealt.select(block, "node"))
-    # Candidates grow with the corpus, so the plan is a shuffled join at every size.
-    texts = read.join(dealt.hint("merge"), F.col("text_hash") == F.col("node")).select("block", "node", "text")
+    # Most documents meet no other: only the texts of those that do are dealt out, each once.
+    met = checkpointed(dealt.select(F.col("node").alias("text_hash")).distinct())
+    met_texts = read.join(met, "text_hash", "left_semi").select("text_hash", "text").dropDuplicates(["text_hash"])
+    texts = met_texts.join(dealt, F.col("text_hash") == F.col("node")).select("block", "node", "text")
     linked = components(checkpointed(_block_links(texts, width, percent)))
     grouped = checkpointed(nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node")))
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -257,4 +259,6 @@ def without_similar_documents(docs: DataFrame, width: int = 5, percent: int = 80
     first = found.join(rows.select("place", "id"), "place").groupBy("component_id").agg(
         F.min_by("place", F.struct(F.col("id").isNull(), "id", "place")).alias("place")
     )
-    return held.join(first.select("place"), "place", "left_semi").select("row.*")
+    # Fewer rows go than stay, so the join is made with those that go.
+    gone = checkpointed(found.select("place").join(first.select("place"), "place", "left_anti"))
+    return held.join(gone, "place", "left_anti").select("row.*")
