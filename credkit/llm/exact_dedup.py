@@ -129,4 +129,6 @@ def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col:
         docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), F.monotonically_increasing_id().alias("row_id"))
     )
     found = exact_duplicates(held.select(F.col("row")[id_col].alias("i"), F.col("row")[text_col].alias("t"), "row_id"), "i", "t", "row_id")
-    return held.join(found.where("kept").select("row_id"), "row_id", "left_semi").select("row.*")
+    # Fewer rows go than stay, so the join is made with those that go.
+    gone = checkpointed(found.where("NOT kept").select("row_id"))
+    return held.join(gone, "row_id", "left_anti").select("row.*")
