@@ -169,5 +169,9 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def good_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", **limits) -> DataFrame:
     """The input's rows and columns without the documents that the rules reject."""
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    return judged(checkpointed(measured(docs, text_col, lang_col, row)), **limits).where("kept").select("row.*")
+    # The verdict depends on text and language alone, so these find the rejected rows again.
+    key = [F.md5(text_of(text_col).cast("binary")).alias("text_md5"), F.coalesce(F.col(lang_col), F.lit("")).alias("language")]
+    verdicts = judged(checkpointed(measured(docs, text_col, lang_col, *key)), **limits)
+    rejected = checkpointed(verdicts.where("NOT kept").select("text_md5", "language").distinct())
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *key)
+    return rows.join(rejected, ["text_md5", "language"], "left_anti").select("row.*")
