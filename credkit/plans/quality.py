@@ -101,6 +101,53 @@ SELECT ID, count(DISTINCT MONTHS_BALANCE) AS n_months, min(MONTHS_BALANCE) AS fi
 FROM v GROUP BY ID"""
 
 
+BAD_STATUS_CODES = ["2", "3", "4", "5"]  # 60 or more days past due
+_BAD_SQL = ", ".join(f"'{c}'" for c in BAD_STATUS_CODES)
+
+
+def monthly_outcomes(credit: DataFrame) -> DataFrame:
+    """One row per applicant and month with a valid status: ID, MONTHS_BALANCE, bad (1 if 60 or more days past due)."""
+    status = normalized_status("STATUS")
+    known = credit.where(status.isNotNull() & (F.col("MONTHS_BALANCE") <= 0))
+    bad = F.max(F.when(status.isin(*BAD_STATUS_CODES), 1).otherwise(0)).alias("bad")
+    return known.groupBy("ID", "MONTHS_BALANCE").agg(bad)
+
+
+def applicant_bad_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each applicant was ever 60 or more days past due; applicants without a valid month have no row."""
+    outcomes = monthly_outcomes(credit_records(spark, data_dir))
+    return outcomes.groupBy("ID").agg(F.max("bad").alias("bad_flag"))
+
+
+APPLICANT_BAD_FLAG_SQL = f"""SELECT ID, CAST(max(CASE WHEN upper(trim(STATUS)) IN ({_BAD_SQL}) THEN 1 ELSE 0 END) AS INTEGER) AS bad_flag
+FROM credit_record WHERE upper(trim(STATUS)) IN ({_VALID_SQL}) AND MONTHS_BALANCE <= 0 GROUP BY ID"""
+
+
+def vintages(credit: DataFrame, months: int = 12) -> DataFrame:
+    """Applicants by first month on record, and how many went bad within ``months`` of it."""
+    bad_month = F.min(F.when(F.col("bad") == 1, F.col("MONTHS_BALANCE"))).alias("bad_month")
+    per_id = monthly_outcomes(credit).groupBy("ID").agg(F.min("MONTHS_BALANCE").alias("first_month"), bad_month)
+    early = F.when(F.col("bad_month") <= F.col("first_month") + months, 1).otherwise(0)
+    counts = per_id.groupBy("first_month").agg(F.count(F.lit(1)).alias("n_applicants"), F.sum(early).alias("n_bad"))
+    return counts.withColumn("bad_share", F.col("n_bad") / F.col("n_applicants"))
+
+
+def vintage_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of applicants 60 or more days past due within 12 months, by month of first credit record."""
+    return vintages(credit_records(spark, data_dir))
+
+
+VINTAGE_DELINQUENCY_SQL = f"""WITH v AS (
+  SELECT ID, MONTHS_BALANCE AS m, upper(trim(STATUS)) IN ({_BAD_SQL}) AS bad FROM credit_record
+  WHERE upper(trim(STATUS)) IN ({_VALID_SQL}) AND MONTHS_BALANCE <= 0
+), f AS (SELECT ID, min(m) AS first_month FROM v GROUP BY ID),
+b AS (
+  SELECT f.ID, first_month, EXISTS (SELECT 1 FROM v WHERE v.ID IS NOT DISTINCT FROM f.ID AND v.bad AND v.m <= first_month + 12) AS bad FROM f
+)
+SELECT first_month, count(*) AS n_applicants, count(*) FILTER (WHERE bad) AS n_bad, count(*) FILTER (WHERE bad) / count(*) AS bad_share
+FROM b GROUP BY first_month"""
+
+
 def credit_violations(credit: DataFrame, apps: DataFrame) -> DataFrame:
     """(ID, MONTHS_BALANCE, rule, n) for every rule an applicant-month breaks."""
     s = normalized_status("STATUS")

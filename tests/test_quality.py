@@ -12,6 +12,8 @@ CASES = [
     ("dedupe_credit_records", quality.dedupe_credit_records, quality.DEDUPE_CREDIT_RECORDS_SQL),
     ("status_mix_by_month", quality.status_mix_by_month, quality.STATUS_MIX_BY_MONTH_SQL),
     ("account_status_summary", quality.account_status_summary, quality.ACCOUNT_STATUS_SUMMARY_SQL),
+    ("applicant_bad_flag", quality.applicant_bad_flag, quality.APPLICANT_BAD_FLAG_SQL),
+    ("vintage_delinquency", quality.vintage_delinquency, quality.VINTAGE_DELINQUENCY_SQL),
     ("validate_credit_records", quality.validate_credit_records, quality.VALIDATE_CREDIT_RECORDS_SQL),
     ("resolve_duplicate_applications", quality.resolve_duplicate_applications, quality.RESOLVE_DUPLICATE_APPLICATIONS_SQL),
     ("validate_applications", quality.validate_applications, quality.VALIDATE_APPLICATIONS_SQL),
@@ -33,6 +35,18 @@ def test_job_matches_sql_on_odd_rows(spark, name, job, sql):
     assert_same_rows(job(spark, odd), duck(odd), sql)
 
 
+def test_vintages_count_delinquency_within_a_year(spark):
+    rows = [
+        (1, -20, "0"), (1, -8, " 2"), (1, -8, " 2"),  # bad in the twelfth month
+        (2, -20, "c"), (2, -7, "5"),  # bad a month too late
+        (3, -20, "X"), (3, -30, "bad"), (3, 1, "3"),  # an invalid status and a month to come do not count
+        (4, -3, "4"), (5, -3, None),
+    ]
+    got = quality.vintages(spark.createDataFrame(rows, "ID long, MONTHS_BALANCE int, STATUS string"))
+    assert dict(got.dtypes) == {"first_month": "int", "n_applicants": "bigint", "n_bad": "bigint", "bad_share": "double"}
+    assert sorted(map(tuple, got.collect())) == [(-20, 3, 1, 1 / 3), (-3, 1, 1, 1.0)]
+
+
 def _app(i, gender="F", income=100.0):
     return (i, gender, "Y", "N", 0, income, "Working", "Higher", "Married", "House", -1000, 10, 1, 0, 0, 0, "Nurse", 2.0)
 
