@@ -107,7 +107,10 @@ def test_similar_documents_match_all_pairs(docs, empty):
     want = Counter((r[0], len(s), smallest[x]) for r, s, x in zip(ROWS, sets, label))
     got = similarity.similar_documents(docs, 4, 85).collect()
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == want
-    assert similarity.without_similar_documents(docs).columns == docs.columns
+    kept = similarity.without_similar_documents(docs, 4, 85)
+    assert kept.columns == docs.columns
+    alone = [r[0] for r, x in zip(ROWS, sets) if not x]
+    assert Counter(r.doc_id for r in kept.collect()) == Counter([*alone, *{smallest[y] for x, y in zip(sets, label) if x}])
     assert similarity.similar_documents(empty).count() == 0
 
 
@@ -185,7 +188,9 @@ def test_quality_counts_and_rejects_noise(docs, empty):
 
     got = quality.quality_report(docs).collect()
     assert Counter((r.doc_id, r.n_words, r.n_repeat_words) for r in got) == Counter((r[0], len((r[1] or "").split()), repeated(r[1])) for r in ROWS)
-    assert quality.good_documents(docs).columns == docs.columns and quality.quality_report(empty).count() == 0
+    good = quality.good_documents(docs)
+    assert good.columns == docs.columns and quality.quality_report(empty).count() == quality.good_documents(empty).count() == 0
+    assert Counter(r.doc_id for r in good.collect()) == Counter(r.doc_id for r in got if r.kept)
 
 
 def test_model_beats_word_frequencies_on_held_out_texts(spark, empty):
