@@ -18,11 +18,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from credkit.llm.selection import apply_verdicts
 from credkit.llm.text import SPACES, text_of
 from credkit.sources.storage import checkpointed, tables_dir
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk; files are not allocated ahead, which takes megabytes for each of many small partitions.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -41,24 +45,26 @@ def track_groups(prints: DataFrame, checkpoint: str, output: str) -> None:
     """
     spark = prints.sparkSession
     # The longest text stays, then the smallest id; a missing id only if there is no other.
-    best = F.struct(F.col("n_chars"), F.col("doc_id").isNotNull(), (-F.col("doc_id")).alias("before"), (-F.col("row_id")).alias("row"))
+    best = F.struct(F.col("n_chars"), F.col("doc_id").isNotNull(), F.bitwise_not("doc_id").alias("before"), F.bitwise_not("row_id").alias("row"))
     groups = prints.groupBy("key").agg(F.max(best).alias("best"), F.count(F.lit(1)).alias("group_size")).select(
         "key",
-        (-F.col("best.before")).alias("keep_id"),
-        (-F.col("best.row")).alias("keep_row"),
+        F.bitwise_not("best.before").alias("keep_id"),
+        F.bitwise_not("best.row").alias("keep_row"),
         "group_size",
     )
 
     def save(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{output}/batch={batch}")
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {k: spark.conf.get(k, None) for k in STATE_CONF}
+    for k, v in STATE_CONF.items():
+        spark.conf.set(k, v)
     try:
         writer = groups.writeStream.outputMode("update").foreachBatch(save).option("checkpointLocation", checkpoint)
         query = writer.trigger(availableNow=True).start()
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     query.awaitTermination()
 
 
@@ -83,9 +89,10 @@ def exact_duplicates(
     stays: the one with the most characters, then the smallest id), group_size,
     kept, text_sha256 of the text without white space, and row_id. Null texts
     are empty; texts without characters are equal to each other. Of rows that
-    agree in everything one is kept. ``row_col`` names a column of distinct
-    numbers that tells rows apart and comes back as row_id; without it, rows are
-    numbered here. Other columns are ignored; an empty table gives an empty result.
+    agree in everything one is kept. ``row_col`` names a column of numbers that
+    tells rows with equal ids apart and comes back as row_id (rows that agree in
+    both are kept together); without it, rows are numbered here. Other columns
+    are ignored; an empty table gives an empty result.
     """
     spark = docs.sparkSession
     text = _normalised(text_col)
@@ -113,8 +120,9 @@ def exact_duplicates(
         exact = exact_duplicates(docs, id_col, text_col, row_col, digest=_itself)
         return exact
     sha = F.col("key") if digest is sha256 else (sha256(F.col("key")) if digest is _itself else F.lit(None).cast("string"))
+    kept = (F.col("row_id") == F.col("keep_row")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
     return prints.join(groups, "key").select(
-        "doc_id", "keep_id", "group_size", (F.col("row_id") == F.col("keep_row")).alias("kept"), sha.alias("text_sha256"), "row_id"
+        "doc_id", "keep_id", "group_size", kept.alias("kept"), sha.alias("text_sha256"), "row_id"
     )
 
 
@@ -124,11 +132,6 @@ def _itself(text: Column) -> Column:
 
 def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The input's rows and columns, one document of each group of equal texts."""
-    columns = docs.columns
-    held = checkpointed(
-        docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), F.monotonically_increasing_id().alias("row_id"))
-    )
-    found = exact_duplicates(held.select(F.col("row")[id_col].alias("i"), F.col("row")[text_col].alias("t"), "row_id"), "i", "t", "row_id")
-    # Fewer rows go than stay, so the join is made with those that go.
-    gone = checkpointed(found.where("NOT kept").select("row_id"))
-    return held.join(gone, "row_id", "left_anti").select("row.*")
+    read = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_of(text_col)).alias("text_hash"))
+    found = exact_duplicates(read, "id", "text", "text_hash").where("group_size > 1")
+    return apply_verdicts(docs, found.select("doc_id", F.col("row_id").alias("text_hash"), "kept"), id_col, text_col)
