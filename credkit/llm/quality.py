@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from credkit.llm.selection import part_by_keys
 from credkit.llm.text import text_of, word_array
 from credkit.sources.storage import checkpointed
 
@@ -174,4 +175,5 @@ def good_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
     verdicts = judged(checkpointed(measured(docs, text_col, lang_col, *key)), **limits)
     rejected = checkpointed(verdicts.where("NOT kept").select("text_md5", "language").distinct())
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *key)
-    return rows.join(rejected, ["text_md5", "language"], "left_anti").select("row.*")
+    clear, rest = part_by_keys(rows, rejected, ["text_md5", "language"])
+    return clear.union(rest.join(rejected, ["text_md5", "language"], "left_anti").select(*clear.columns)).select("row.*")
