@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credkit.llm.components import components
+from credkit.llm.selection import apply_verdicts, part_by_keys
 from credkit.llm.text import small_batches, text_of
 from credkit.sources.storage import checkpointed
 
@@ -203,17 +204,8 @@ def _block_links(blocks: DataFrame, width: int, percent: int) -> DataFrame:
     return blocks.repartition("block").sortWithinPartitions("block").mapInArrow(run, "a bigint, b bigint")
 
 
-def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Components of documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
-
-    Returns one row per document: doc_id, n_shingles, component_id (the
-    smallest doc_id reachable by links, its own included) and text_hash.
-    Documents with equal sets are linked and compared once. Null, empty and
-    blank texts have no shingles and link with nothing. Null ids stay null,
-    unless another document of the component has an id. Repeated rows are
-    reported as often as they come; other columns are ignored; an empty table
-    gives an empty result.
-    """
+def _grouped(docs: DataFrame, width: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """The columns of :func:`similar_documents`, and ``component``, the node that stands for the component (null without shingles)."""
     text = text_of(text_col)
     read = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.cast("binary").alias("text"))
     sets = checkpointed(_sets(read, width, percent))
@@ -233,32 +225,40 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col
     dealt = checkpointed(dealt.select(block, "node"))
     # Most documents meet no other: only the texts of those that do are dealt out, each once.
     met = checkpointed(dealt.select(F.col("node").alias("text_hash")).distinct())
-    met_texts = read.join(met, "text_hash", "left_semi").select("text_hash", "text").dropDuplicates(["text_hash"])
+    _, may_meet = part_by_keys(read, met, ["text_hash"])
+    met_texts = may_meet.join(met, "text_hash", "left_semi").select("text_hash", "text").dropDuplicates(["text_hash"])
     texts = met_texts.join(dealt, F.col("text_hash") == F.col("node")).select("block", "node", "text")
     linked = components(checkpointed(_block_links(texts, width, percent)))
     grouped = checkpointed(nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node")))
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(smallest, "component").select("signature", "component_id")
+    named = grouped.join(smallest, "component").select("signature", "component", "component_id")
     return sets.join(named, "signature", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash"
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash", "component"
     )
 
 
+def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Components of documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
+
+    Returns one row per document: doc_id, n_shingles, component_id (the
+    smallest doc_id reachable by links, its own included) and text_hash.
+    Documents with equal sets are linked and compared once. Null, empty and
+    blank texts have no shingles and link with nothing. Null ids stay null,
+    unless another document of the component has an id. Repeated rows are
+    reported as often as they come; other columns are ignored; an empty table
+    gives an empty result.
+    """
+    return _grouped(docs, width, percent, id_col, text_col).drop("component")
+
+
 def without_similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The input's rows and columns, one document of each component: the one whose doc_id names it.
 
     Documents without an id of their own stay only if no other document of
     their component has one; of rows that share the smallest id one stays.
     """
-    held = checkpointed(
-        docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.monotonically_increasing_id().alias("place"))
-    )
-    # Places are distinct, so they can stand for the documents; ids only decide who stays.
-    rows = held.select("place", F.col("row")[id_col].cast("long").alias("id"), F.col("row")[text_col].alias("text"))
-    found = checkpointed(similar_documents(rows, width, percent, "place", "text").select(F.col("doc_id").alias("place"), "component_id"))
-    first = found.join(rows.select("place", "id"), "place").groupBy("component_id").agg(
-        F.min_by("place", F.struct(F.col("id").isNull(), "id", "place")).alias("place")
-    )
-    # Fewer rows go than stay, so the join is made with those that go.
-    gone = checkpointed(found.select("place").join(first.select("place"), "place", "left_anti"))
-    return held.join(gone, "place", "left_anti").select("row.*")
+    found = checkpointed(_grouped(docs, width, percent, id_col, text_col).where("component IS NOT NULL"))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    first = found.groupBy("component").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    kept = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    return apply_verdicts(docs, found.join(first, "component").select("doc_id", "text_hash", kept.alias("kept")), id_col, text_col)
