@@ -1,17 +1,19 @@
-"""Scoring texts with a log-bilinear language model.
-
-Tokens fall into CLASSES classes: the end of a text and the commonest words are
-classes of their own, all other words share classes by spelling. The model
-predicts a token's class from the classes of the two tokens before it: context
-vectors, turned by one matrix per position, are multiplied with the vectors of
-all classes. It is trained with noise-contrastive estimation on the counts of
-class triples over all training texts. Matrix products over every context then
-give log-probabilities normalised over the classes; within a class of many
-words, each has its add-one share. All tokens, unseen words included (one
-outcome for each spelling class), thus add up to one.
-
-Word counts are a distributed table. A bounded number of common words is sent to
-every task; all others are looked up by a join.
+"""Scoring texts with a log-bilinear language model over words.
+
+Every word that training texts hold LEAST_SEEN times or more has vectors of its
+own; rarer words share them by spelling. The vectors of the two words before a
+token, turned by one matrix per position, predict it: words are the leaves of a
+binary tree, frequent ones near the root, and each branch on the way to a word
+is taken with a probability that depends on the context. The probabilities of
+all words thus add up to one, at a cost that grows with the depth of the tree
+only. Among rare words of one spelling, each has its add-one share; one unseen
+word counts for each spelling.
+
+A sample of bounded size gives the model its start. Then tasks train on their own
+part of the texts, and each row of the model becomes the mean of their results,
+weighted by use. All training texts are read, so
+training grows with the corpus, as the vocabulary does. Word counts are a
+distributed table; rare words are looked up in it by a join.
 """
 
 from __future__ import annotations
@@ -28,21 +30,25 @@ from pyspark.sql import functions as F
 from credkit.llm.text import small_batches, text_of
 from credkit.sources.storage import checkpointed
 
-CLASSES = 128
-OWN_CLASS = 80
-SENT_WORDS = 1 << 18
+LEAST_SEEN = 5
+SPELLINGS = 48
+WIDTH = 16
+STEP = 1024
+LEAST_STEPS = 400
+BLOCK = 1 << 14
+START_WORDS = 1_000_000
 SENT_BYTES = 64
 COUNTED_AT_ONCE = 400_000
 END = b""
 
 
-def spelling_class(word: bytes) -> int:
-    """The class that a word shares: by its first letter beyond ASCII, and whether it ends in a stop or comma."""
+def spelling(word: bytes) -> int:
+    """What rare words share vectors by: the first letter beyond ASCII, and whether the word ends in a stop or comma."""
     ending = {46: 1, 44: 2}.get(word[-1], 0)
     if word.isascii():
-        return OWN_CLASS + ending
+        return ending
     letter = next(b for a, b in zip(word, word[1:] + word[:1]) if a > 127)
-    return OWN_CLASS + 3 * (1 + letter % 15) + ending
+    return 3 * (1 + letter % 15) + ending
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -66,88 +72,176 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
 
 class Vocabulary:
-    """The common words with their classes and counts, and how to read a text with them."""
+    """The words with vectors of their own and their counts, and how to read a text with them."""
 
-    def __init__(self, words: list[bytes], counts: list[int]):
+    def __init__(self, words: list[bytes], counts: np.ndarray):
         self.place = {w: i for i, w in enumerate(words)}
-        own = [i if i < OWN_CLASS else spelling_class(w) for i, w in enumerate(words)]
-        self.classes = np.array(own + [0], np.int64)
-        self.log_counts = np.log10(np.array(counts + [0], np.float64) + 1)
+        self.log_counts = np.log10(counts + 1.0)
 
-    def read(self, text: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Places of the tokens among the common words (-1: not there), their classes, and the other words."""
+    def read(self, text: bytes) -> tuple[np.ndarray, list[bytes]]:
+        """The leaf of each token (rare words: one for each spelling, after all others), and the rare words."""
         words = text.lower().split() + [END]
-        places = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
-        classes = self.classes[places]
-        others = np.flatnonzero(places < 0)
+        leaves = np.fromiter(map(self.place.get, words, repeat(-1)), np.int32, len(words))
+        others = np.flatnonzero(leaves < 0)
         rest = [words[i] for i in others]
-        classes[others] = [spelling_class(w) for w in rest]
-        return places, classes, rest
-
-
-def _triples(classes: np.ndarray) -> np.ndarray:
-    """A number for each token and the two before it; texts begin as if after two ends."""
-    before = np.concatenate([[0, 0], classes])
-    return (before[:-2] * CLASSES + before[1:-1]) * CLASSES + classes
-
-
-def _triple_counts(texts: DataFrame, shared) -> np.ndarray:
-    """Counts of class triples over all texts, one number for each possible triple."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES**3, np.int64)
-        for batch in small_batches(batches):
-            codes = [_triples(shared.value.read(t)[1]) for t in batch.column(0).to_pylist()]
-            if codes:
-                seen, n = np.unique(np.concatenate(codes), return_counts=True)
-                total[seen] += n
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen])], ["triple", "n"])
-
-    summed = texts.select("text").mapInArrow(run, "triple int, n bigint").groupBy("triple").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(CLASSES**3, np.int64)
-    counts[summed["triple"].to_numpy()] = summed["n"].to_numpy()
-    return counts
-
-
-def train_classes(counts: np.ndarray, width: int = 24, steps: int = 3000, batch: int = 1024, noise: int = 16, seed: int = 5) -> np.ndarray:
-    """Natural log-probabilities [class before last, last class, class] of a log-bilinear model, by noise-contrastive estimation."""
-    if not counts.sum():
-        return np.full((CLASSES,) * 3, -np.log(CLASSES), np.float32)
-    rng = np.random.default_rng(seed)
-    seen = np.flatnonzero(counts)
-    running = np.cumsum(counts[seen]) / counts.sum()
-    single = counts.reshape(-1, CLASSES).sum(axis=0) + 1.0
-    unigram = single / single.sum()
-    noise_running, log_noise = np.cumsum(unigram), np.log(noise * unigram)
-    vectors, bias = rng.normal(0, 0.1, (CLASSES, width)), np.log(unigram)
-    turns = rng.normal(0, 0.1, (2, width, width)) + np.eye(width) / 2
-    squares = [np.full_like(p, 1e-6) for p in (vectors, bias, turns)]
-    for step in range(steps):
-        triple = seen[np.minimum(np.searchsorted(running, rng.random(batch)), len(seen) - 1)]
-        context = np.stack([triple // CLASSES**2, triple // CLASSES % CLASSES])
-        drawn = np.minimum(np.searchsorted(noise_running, rng.random((batch, noise))), CLASSES - 1)
-        target = np.concatenate([(triple % CLASSES)[:, None], drawn], axis=1)
-        predicted = vectors[context[0]] @ turns[0] + vectors[context[1]] @ turns[1]
-        score = np.einsum("bd,bkd->bk", predicted, vectors[target]) + bias[target] - log_noise[target]
-        error = -1 / (1 + np.exp(-np.clip(score, -30, 30)))
-        error[:, 0] += 1  # true tokens are to score high, noise low
-        error /= batch
-        back = np.einsum("bk,bkd->bd", error, vectors[target])
-        grads = [np.zeros_like(vectors), np.bincount(target.ravel(), error.ravel(), CLASSES), np.zeros_like(turns)]
-        weights = np.bincount((target * batch + np.arange(batch)[:, None]).ravel(), error.ravel(), CLASSES * batch).reshape(CLASSES, batch)
-        grads[0] += weights @ predicted
-        for i in range(2):
-            np.add.at(grads[0], context[i], back @ turns[i].T)
-            grads[2][i] = vectors[context[i]].T @ back
-        rate = 0.1 * (1 - step / steps) + 0.002
-        for p, g, s in zip((vectors, bias, turns), grads, squares):
-            s += g * g
-            p += rate * g / np.sqrt(s)
-    positions = [vectors @ t @ vectors.T for t in turns]
-    scores = positions[0][:, None, :] + positions[1][None, :, :] + bias
-    top = scores.max(axis=2, keepdims=True)
-    return (scores - top - np.log(np.exp(scores - top).sum(axis=2, keepdims=True))).astype(np.float32)
+        leaves[others] = [len(self.place) + spelling(w) for w in rest]
+        return leaves, rest
+
+
+def contexts(texts: list[np.ndarray]) -> np.ndarray:
+    """Three rows: the token before the last, the last token, the token; texts begin as if after two ends."""
+    if not texts:
+        return np.zeros((3, 0), np.int32)
+    return np.concatenate([np.stack([np.append([0, 0], t)[:-2], np.append([0], t)[:-1], t]) for t in texts], axis=1).astype(np.int32)
+
+
+class Tree:
+    """A Huffman tree: for each leaf, then each branch, the branch above (-1: none) and the side (1 or -1) it lies on."""
+
+    def __init__(self, counts: np.ndarray):
+        n = len(counts)
+        order = np.argsort(counts, kind="stable")
+        leaves, weights = counts[order].tolist(), []
+        above, side, a, b = [-1] * (2 * n - 1), np.ones(2 * n - 1, np.int8), 0, 0
+        odds = np.zeros(n - 1)
+        for k in range(n - 1):
+            pair = []
+            for _ in range(2):
+                if b >= len(weights) or (a < n and leaves[a] <= weights[b]):
+                    pair.append((a, leaves[a]))
+                    a += 1
+                else:
+                    pair.append((n + b, weights[b]))
+                    b += 1
+            (i, less), (j, more) = pair
+            above[i] = above[j] = k
+            side[i] = -1
+            odds[k] = more / less
+            weights.append(less + more)
+        places = np.append(order, np.arange(n, 2 * n - 1))
+        self.above, self.side = np.empty(2 * n - 1, np.int32), np.empty(2 * n - 1, np.int8)
+        self.above[places], self.side[places] = above, side
+        self.log_odds = np.log(odds)
+        depth = np.zeros(n, np.int16)
+        for k in range(n - 3, -1, -1):  # the last branch is the root
+            depth[k] = depth[above[n + k]] + 1
+        self.depth = depth[self.above[:n]] + 1
+        self.n = n
+
+    def ways(self, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """From the leaves, deepest first, up to the root: branches and sides of those that are not there yet."""
+        places = leaves
+        left = len(leaves) - np.cumsum(np.bincount(self.depth[leaves]))
+        for n in [len(leaves), *left[1:-1]]:
+            places = places[:n]
+            branches = self.above[places]
+            yield branches, self.side[places]
+            places = branches + self.n
+
+
+class WordModel:
+    """Word vectors, a matrix for each of two positions, and a vector with a bias for each branch of the tree."""
+
+    def __init__(self, tree: Tree, seed: int = 5):
+        rng = np.random.default_rng(seed)
+        self.words = rng.normal(0, 0.3, (tree.n, WIDTH)).astype(np.float32)
+        self.turns = np.tile(np.eye(WIDTH), (2, 1)).astype(np.float32)
+        self.turns += rng.normal(0, 0.1, self.turns.shape)
+        self.branches = np.zeros((tree.n - 1, WIDTH), np.float32)
+        self.branches[:, -1] = tree.log_odds  # without context: word frequencies
+
+    def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return self.words, self.branches, self.turns
+
+    def copy(self) -> WordModel:
+        new = object.__new__(WordModel)
+        new.words, new.branches, new.turns = (p.copy() for p in self.parts())
+        return new
+
+    def predicted(self, before: np.ndarray) -> np.ndarray:
+        context = self.words[before[0]] @ self.turns[:WIDTH] + self.words[before[1]] @ self.turns[WIDTH:]
+        context[:, -1] = 1  # for the bias
+        return context
+
+    def log_probabilities(self, tree: Tree, tokens: np.ndarray) -> np.ndarray:
+        """Natural log-probability of each token's leaf; ``tokens`` as from :func:`contexts`."""
+        out = np.empty(tokens.shape[1])
+        for start in range(0, tokens.shape[1], 1 << 14):
+            part = tokens[:, start : start + (1 << 14)]
+            order = np.argsort(-tree.depth[part[2]], kind="stable")
+            context, logs = self.predicted(part[:2, order]), np.zeros(len(order), np.float32)
+            for branches, sides in tree.ways(part[2, order]):
+                n = len(branches)
+                score = np.einsum("ij,ij->i", context[:n], self.branches[branches]) * sides
+                logs[:n] -= np.log1p(np.exp(-np.clip(score, -60, 60)))
+            out[start + order] = logs
+        return out
+
+
+class Training:
+    """Stochastic gradient ascent on one task's texts, with a rate for each row of the model."""
+
+    def __init__(self, tree: Tree, model: WordModel, rate: float = 0.15):
+        self.tree, self.model, self.rate = tree, model, rate
+        self.squares = [np.ones(len(p), np.float32) for p in (model.words, model.branches)]
+        self.uses = [np.zeros(len(p), np.float32) for p in model.parts()]
+        self.turn_squares = np.ones_like(model.turns)
+
+    def _add(self, which: int, rows: np.ndarray, grads: np.ndarray) -> None:
+        order = np.argsort(rows)
+        rows = rows[order]
+        first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+        total, own = np.add.reduceat(grads[order], first, axis=0), rows[first]
+        self.uses[which][own] += np.diff(np.append(first, len(rows)))
+        self.squares[which][own] += np.einsum("ij,ij->i", total, total) / WIDTH
+        self.model.parts()[which][own] += self.rate * total / np.sqrt(self.squares[which][own])[:, None]
+
+    def step(self, tokens: np.ndarray) -> None:
+        model = self.model
+        tokens = tokens[:, np.argsort(-self.tree.depth[tokens[2]], kind="stable")]
+        context = model.predicted(tokens[:2])
+        back, rows, grads = np.zeros_like(context), [], []
+        for branches, sides in self.tree.ways(tokens[2]):
+            n = len(branches)
+            vectors = model.branches[branches]
+            score = np.einsum("ij,ij->i", context[:n], vectors) * sides
+            error = (sides / (1 + np.exp(np.clip(score, -60, 60)))).astype(np.float32)[:, None]
+            back[:n] += error * vectors
+            rows.append(branches)
+            grads.append(error * context[:n])
+        back[:, -1] = 0
+        turns = np.concatenate([model.words[t].T @ back for t in tokens[:2]])
+        words = np.concatenate([back @ model.turns[:WIDTH].T, back @ model.turns[WIDTH:].T])
+        self._add(1, np.concatenate(rows), np.concatenate(grads))
+        self._add(0, tokens[:2].ravel(), words)
+        self.turn_squares += turns**2
+        model.turns += self.rate * turns / np.sqrt(self.turn_squares)
+        self.uses[2] += tokens.shape[1]
+
+    def run(self, texts: Iterator[np.ndarray]) -> None:
+        """One step for every STEP tokens; few texts are gone through again, up to LEAST_STEPS steps."""
+        waiting, n, steps, held = [], 0, 0, []
+
+        def learn(tokens: np.ndarray) -> int:
+            parts = range(0, tokens.shape[1], STEP)
+            for start in parts:
+                self.step(tokens[:, start : start + STEP])
+            return len(parts)
+
+        for text in texts:
+            waiting.append(text)
+            n += len(text)
+            if n >= 16 * STEP:
+                tokens = contexts(waiting)
+                steps += learn(tokens)
+                if steps < LEAST_STEPS:
+                    held.append(tokens)
+                waiting, n = [], 0
+        if waiting:
+            held.append(contexts(waiting))
+            steps += learn(held[-1])
+        while held and steps < LEAST_STEPS:
+            steps += sum(map(learn, held))
 
 
 def held_out_rows(id_col: str) -> Column:
@@ -155,22 +249,64 @@ def held_out_rows(id_col: str) -> Column:
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")) % 7 == 2
 
 
-def _partial_scores(texts: DataFrame, shared, model) -> DataFrame:
-    """Each document's sums over common words, and its other words for the join."""
+def _trained(texts: DataFrame, shared, start: WordModel) -> WordModel:
+    """The model after every task went through its share of the texts; row by row the mean of the tasks, weighted by use."""
+    begin = texts.sparkSession.sparkContext.broadcast(start)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, (log_classes, log_masses) = shared.value, model.value
+        (vocabulary, tree), first = shared.value, begin.value
+        training = Training(tree, first.copy())
+        training.run(vocabulary.read(t)[0] for batch in small_batches(batches) for t in batch.column(0).to_pylist())
+        for part, (old, new, uses) in enumerate(zip(first.parts(), training.model.parts(), training.uses)):
+            for block in range(0, len(old), BLOCK):
+                rows = block + np.flatnonzero(uses[block : block + BLOCK])
+                if len(rows):
+                    moved = (new[rows] - old[rows]).astype(np.float16)
+                    data = [[x.tobytes()] for x in (rows.astype(np.int32), uses[rows], moved)]
+                    yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([block], pa.int32()), *(pa.array(x, pa.binary()) for x in data)], names)
+
+    def mean(group: pa.Table) -> pa.Table:
+        part, block = group["part"][0].as_py(), group["block"][0].as_py()
+        total, weight = np.zeros((BLOCK, WIDTH)), np.zeros(BLOCK)
+        for rows, uses, moved in zip(*(group[c].to_pylist() for c in names[2:])):
+            rows, uses = np.frombuffer(rows, np.int32) - block, np.frombuffer(uses, np.float32)
+            total[rows] += uses[:, None] * np.frombuffer(moved, np.float16).reshape(-1, WIDTH)
+            weight[rows] += uses
+        rows = np.flatnonzero(weight)
+        moved = (total[rows] / weight[rows, None]).astype(np.float16)
+        data = [[(rows + block).astype(np.int32).tobytes()], [weight[rows].astype(np.float32).tobytes()], [moved.tobytes()]]
+        return pa.table([pa.array([part], pa.int32()), pa.array([block], pa.int32()), *(pa.array(x, pa.binary()) for x in data)], names=names)
+
+    names = ["part", "block", "rows", "uses", "moved"]
+    schema = "part int, block int, rows binary, uses binary, moved binary"
+    # One long run for each core: fewer results to send, and each of them is better.
+    runs = texts.select("text").coalesce(max(1, texts.sparkSession.sparkContext.defaultParallelism))
+    means = runs.mapInArrow(run, schema).groupBy("part", "block").applyInArrow(mean, schema)
+    model = start.copy()
+    for r in means.select("part", "rows", "moved").toArrow().to_pylist():
+        model.parts()[r["part"]][np.frombuffer(r["rows"], np.int32)] += np.frombuffer(r["moved"], np.float16).reshape(-1, WIDTH)
+    begin.unpersist()
+    return model
+
+
+def _partial_scores(texts: DataFrame, shared, fitted) -> DataFrame:
+    """Each document's sums over the words of the vocabulary, and its rare words for the join."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (vocabulary, tree), (model, log_masses) = shared.value, fitted.value
         for batch in small_batches(batches):
-            rows = []
-            for text in batch.column(2).to_pylist():
-                places, classes, rest = vocabulary.read(text)
-                logs = vocabulary.log_counts[places[places >= 0]]
-                alone = (classes < OWN_CLASS) & (places >= 0)
-                inside = vocabulary.log_counts[places[(places >= 0) & ~alone]].sum() - log_masses[classes[~alone]].sum()
-                score = log_classes[_triples(classes)].sum(dtype=np.float64) + inside
-                rows.append((len(places), len(logs), float(logs.sum()), float(score), rest))
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))
-            columns = [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)]
+            if not batch.num_rows:
+                continue
+            leaves, rest = zip(*(vocabulary.read(t) for t in batch.column(2).to_pylist()))
+            sizes = np.array([len(x) for x in leaves])
+            starts, every = np.cumsum(sizes) - sizes, np.concatenate(leaves)
+            scores = model.log_probabilities(tree, contexts(leaves)) / np.log(10)
+            known = every < len(vocabulary.place)
+            logs = np.zeros(len(every))
+            logs[known] = vocabulary.log_counts[every[known]]
+            scores[~known] -= log_masses[every[~known] - len(vocabulary.place)]
+            sums = [np.add.reduceat(x, starts) for x in (known.astype(np.int64), logs, scores)]
+            columns = [pa.array(sizes, pa.int64()), *map(pa.array, sums), pa.array(rest, pa.list_(pa.binary()))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], names)
 
     names = ["doc_id", "held_out", "n_tokens", "common", "base_logs", "score", "others"]
@@ -195,37 +331,38 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     training = texts.where("not held_out")
     counts = checkpointed(_word_counts(training))
     n, v = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    common = (
-        counts.where((F.octet_length("word") <= SENT_BYTES) & (F.col("word") != F.lit(END)))
-        .orderBy(F.desc("n"), "word")
-        .limit(SENT_WORDS)
-        .toArrow()
-    )
+    own = (F.col("n") >= LEAST_SEEN) & (F.octet_length("word") <= SENT_BYTES) & (F.col("word") != F.lit(END))
+    common = counts.where(own).orderBy(F.desc("n"), "word").toArrow()
+    rare = counts.where(~own & (F.col("word") != F.lit(END)))
     ends = training.count()
-    words = [END] + common["word"].to_pylist()
-    vocabulary = Vocabulary(words, [ends] + common["n"].to_pylist())
-    shared = sc.broadcast(vocabulary)
-
-    # Add-one mass of each spelling class: its words that have no class of their own, and one unseen word.
-    alone = {w for w in words[:OWN_CLASS]}
+    vocabulary = Vocabulary([END, *common["word"].to_pylist()], np.append(ends, common["n"].to_numpy()))
 
     def masses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES, np.int64)
+        total = np.zeros(SPELLINGS, np.int64)
         for batch in batches:
             for word, k in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if word not in alone:
-                    total[spelling_class(word)] += k + 1
-        yield pa.RecordBatch.from_arrays([pa.array(range(CLASSES), pa.int32()), pa.array(total)], ["class", "mass"])
-
-    mass = np.ones(CLASSES)
-    for c, m in counts.mapInArrow(masses, "class int, mass bigint").groupBy("class").agg(F.sum("mass")).collect():
-        mass[c] += m
-    log_classes = train_classes(_triple_counts(training, shared)).ravel() / np.float32(np.log(10))
-    model = sc.broadcast((log_classes, np.log10(mass)))
-
-    partial = _partial_scores(texts, shared, model).withColumn("row", F.monotonically_increasing_id())
+                total[spelling(word)] += k + 1
+        yield pa.RecordBatch.from_arrays([pa.array(range(SPELLINGS), pa.int32()), pa.array(total)], ["spelling", "mass"])
+
+    # Add-one mass of each spelling: its rare words, and one unseen word.
+    mass = np.ones(SPELLINGS)
+    for s, m in rare.mapInArrow(masses, "spelling int, mass bigint").groupBy("spelling").agg(F.sum("mass")).collect():
+        mass[s] += m
+    tree = Tree(np.concatenate([[ends + 1.0], common["n"].to_numpy() + 1.0, mass]))
+    shared = sc.broadcast((vocabulary, tree))
+    model = WordModel(tree)
+    if n:
+        share = int(min(1.0, START_WORDS / n) * (1 << 20))
+        # By pieces of bounded length, so that one long text does not fill the sample.
+        sample = training.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 20)) < share).select(F.substring("text", 1, 1 << 16).alias("text"))
+        start = Training(tree, model)
+        start.run(vocabulary.read(t)[0] for t in sample.toArrow()["text"].to_pylist())
+        model = _trained(training, shared, model)
+    fitted = sc.broadcast((model, np.log10(mass)))
+
+    partial = _partial_scores(texts, shared, fitted).withColumn("row", F.monotonically_increasing_id())
     partial = checkpointed(partial)
-    others = partial.select("row", F.explode("others").alias("word")).join(counts, "word")
+    others = partial.select("row", F.explode("others").alias("word")).join(rare, "word")
     looked_up = others.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("logs"), F.count(F.lit(1)).alias("found"))
     logs = F.coalesce("logs", F.lit(0.0))
     return partial.drop("others").join(looked_up, "row", "left").select(

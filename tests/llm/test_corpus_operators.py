@@ -199,11 +199,29 @@ def test_model_beats_word_frequencies_on_held_out_texts(spark, empty):
     got = language_model.score_documents(spark.createDataFrame([*enumerate(texts), (None, None)], "doc_id long, text string")).collect()
     held = [r for r in got if r.held_out]
     assert held and sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
-    table = language_model.train_classes(np.bincount([5, 7, 7], minlength=language_model.CLASSES**3), steps=20)
-    assert np.allclose(np.exp(table.astype(float)).sum(axis=2), 1, atol=1e-4)
     assert language_model.score_documents(empty).count() == 0
 
 
+def test_word_probabilities_add_up_to_one_in_every_context():
+    counts = np.random.default_rng(3).integers(1, 500, 300).astype(float)
+    tree = language_model.Tree(counts)
+    model = language_model.WordModel(tree)
+    every = np.arange(300)
+    total = lambda a, b: np.exp(model.log_probabilities(tree, np.stack([every * 0 + a, every * 0 + b, every]))).sum()
+    assert total(1, 2) == pytest.approx(1, abs=1e-4)
+    language_model.Training(tree, model).run([np.random.default_rng(k).integers(0, 300, 2000) for k in range(5)])
+    assert total(1, 2) == pytest.approx(1, abs=1e-4) and total(299, 7) == pytest.approx(1, abs=1e-4)
+
+
+def test_context_tells_ordinary_words_apart(spark):
+    # 400 pairs of made-up words, none of them among the commonest: the first word of a pair settles the second.
+    rng = random.Random(6)
+    texts = [" ".join(f"left{k} right{k}" for k in rng.choices(range(400), k=60)) for _ in range(900)]
+    got = language_model.score_documents(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    held = [r for r in got if r.held_out]
+    assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
+
+
 def test_personal_data_patterns_and_model(docs, empty):
     text = "mail a.b@site.com. ip 10.0.0.255, no 300.1.1.1; call +1 (988) 555-2485 or (988) 555-2485 now"
     base = [(personal_data.KINDS[k], text[a:b]) for a, k, b in personal_data.pattern_spans(text)]
