@@ -3,7 +3,8 @@
 Two lines are near-equal when one word inserted, deleted or replaced turns one
 into the other. Each line emits its variants with one word deleted, as hashed
 keys; lines with a common variant are candidates, and their edit distance is
-verified. A line goes if an earlier one is equal or near-equal to it.
+verified. A line goes if an earlier one is equal or near-equal to it. In short
+lines one word is much of the content, so they go only if an equal one came before.
 
 Most lines have no partner, and a cheap test finds them first: one edit leaves
 the first or the second half of a line as it was, so only lines that share a
@@ -80,12 +81,13 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, id_col: str = "doc_id"
     """Lines to remove: doc_id, text_hash (xxhash64 of the text), dropped (array of line numbers from 0).
 
     Earlier means a smaller doc_id (null last), then a smaller text_hash, then
-    a smaller line number. Lines of fewer than ``least_words`` words (headings,
-    list marks, closing brackets) and blank lines are structure and stay.
+    a smaller line number. Lines of fewer than ``least_words`` words go only as
+    exact repeats, and are not compared with longer ones. Blank lines stay.
     Documents without such lines have no row.
     """
-    lines = _lines(docs, id_col, text_col).where(F.size("words") >= least_words)
-    distinct = checkpointed(lines.withColumn("halves", _half_keys(F.col("words"))).groupBy("id").agg(F.min("at").alias("first"), F.first("halves").alias("halves")))
+    lines = _lines(docs, id_col, text_col)
+    halves = F.when(F.size("words") >= least_words, _half_keys(F.col("words")))
+    distinct = checkpointed(lines.withColumn("halves", halves).groupBy("id").agg(F.min("at").alias("first"), F.first("halves").alias("halves")))
     halves = distinct.select("id", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo != hi").select("half")
     partnered = checkpointed(halves.join(shared, "half", "left_semi").select("id").distinct())

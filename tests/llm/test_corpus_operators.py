@@ -124,7 +124,7 @@ def test_signature_tree_finds_links_in_large_blocks():
 
 def test_repeated_lines_match_all_earlier_lines(spark, docs, empty):
     rng = random.Random(4)
-    texts = ["\n".join(" ".join(rng.choices("abc", k=rng.randint(4, 8))) for _ in range(3)) for _ in range(50)]
+    texts = ["\n".join(" ".join(rng.choices("abc", k=rng.randint(1, 8))) for _ in range(3)) for _ in range(100)]
 
     def distance(a, b):
         row = list(range(len(b) + 1))
@@ -140,10 +140,9 @@ def test_repeated_lines_match_all_earlier_lines(spark, docs, empty):
         want[i] = []
         for k, line in enumerate(text.split("\n")):
             words = line.split()
-            if len(words) >= 5:
-                if any(distance(words, v) <= 1 for v in seen):
-                    want[i].append(k)
-                seen.append(words)
+            if words in seen or len(words) >= 5 and any(len(v) >= 5 and distance(words, v) <= 1 for v in seen):
+                want[i].append(k)
+            seen.append(words)
     got = line_dedup.line_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.doc_id: r.dropped for r in got} == want
     assert line_dedup.without_repeated_lines(docs).columns == docs.columns
