@@ -4,7 +4,8 @@ A document's character classes and common words are two histograms. Each is
 compared with that of its language, summed over all documents of the language,
 by Jensen-Shannon distance (0: alike, 1: nothing in common). Text in capitals,
 tables or symbol noise lies far out; ordinary prose on any subject lies close.
-Short texts have ragged histograms, so each comparison has a least length.
+Short texts have ragged histograms, so their character classes may lie further
+out, and common words are compared from a least length on.
 """
 
 from __future__ import annotations
@@ -133,12 +134,15 @@ def judged(
     most_repeated: float = 0.30,
     most_class_distance: float = 0.22,
     class_words: int = 100,
+    most_short_class_distance: float = 0.32,
     most_usage_distance: float = 0.20,
     usage_words: int = 200,
 ) -> DataFrame:
     """Add base_failed, class_distance, usage_distance and kept to materialized counts of :func:`measured`.
 
-    Distances are judged only from ``class_words`` and ``usage_words`` words on.
+    Texts of fewer than ``class_words`` words may be as far as
+    ``most_short_class_distance`` from the usual character classes; common words
+    are judged only from ``usage_words`` words on.
     """
     bins = {"_classes": 6, "_usage": 11}
     sums = [F.array(*[F.sum(F.col(c)[i]) for i in range(n)]).alias(f"_ref{c}") for c, n in bins.items()]
@@ -151,7 +155,8 @@ def judged(
             "usage_distance": F.when(F.col("_lang").isin(*COMMON_WORDS), _distance(F.col("_usage"), F.col("_ref_usage"))),
         }
     )
-    far = (F.col("n_words") >= class_words) & (F.col("class_distance") > most_class_distance)
+    most = F.when(F.col("n_words") >= class_words, most_class_distance).otherwise(most_short_class_distance)
+    far = F.col("class_distance") > most
     far = far | ((F.col("n_words") >= usage_words) & (F.col("usage_distance") > most_usage_distance))
     joined = joined.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))
     return joined.select(*[c for c in joined.columns if not c.startswith("_")])

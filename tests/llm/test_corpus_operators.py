@@ -192,6 +192,17 @@ def test_quality_counts_and_rejects_noise(docs, empty):
     assert Counter(r.doc_id for r in good.collect()) == Counter(r.doc_id for r in got if r.kept)
 
 
+def test_quality_rejects_short_symbol_noise(spark):
+    # Made-up prose, and the same with symbols after each word, as corrupted text has them.
+    rng = random.Random(8)
+    words = ["the", "river", "of", "stone", "and", "a", "blue", "garden", "was", "quiet"]
+    clean = [rng.choices(words, k=k) for k in [*range(20, 100, 4), *[300] * 20]]
+    noise = [[w + rng.choice(["%%%", "&&&", "$$$"]) for w in rng.choices(words, k=k)] for k in (20, 50, 99)]
+    rows = [(i, " ".join(t), "en") for i, t in enumerate(clean + noise)]
+    got = quality.quality_report(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most_repeated=1.0).collect()
+    assert {r.doc_id for r in got if not r.kept} == set(range(len(clean), len(rows)))
+
+
 def test_model_beats_word_frequencies_on_held_out_texts(spark, empty):
     rng = random.Random(1)
     texts = [" ".join(x for _ in range(30) for x in rng.choice([("red", "fox"), ("old", "tree"), ("été", "à")])) for _ in range(120)]
