@@ -36,6 +36,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TRIGGER = re.compile(r"[0-9@]|[\[(]at[\])]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_SPACES = " \t\n\v\f\r"
 _DIGIT = re.compile(r"[^0-9]+")
 _CUES = {"email": ("mail", "write"), "ip": ("ip", "host", "server"), "card": ("card", "visa"), "phone": ("phone", "tel", "call", "fax", "mobile")}
 
@@ -141,7 +142,8 @@ class SpanModel:
                     ways = best[i][:, None] + self.pairs + scores[i, j]
                     for kind in np.flatnonzero(ways.max(axis=0) > best[j]):
                         best[j][kind], back[j, kind] = ways[:, kind].max(), (i, int(ways[:, kind].argmax()))
-        out, j, kind = [], len(words), int(best[-1].argmax())
+        # The end is scored like another word, since every training example goes on after its spans.
+        out, j, kind = [], len(words), int((best[-1] + self.pairs[:, OTHER]).argmax())
         while j:
             i, before = back[j, kind]
             if kind != OTHER:
@@ -235,6 +237,17 @@ def trained_model() -> SpanModel:
     return SpanModel().fit(example_windows())
 
 
+def _words_before(text: str, start: int, least: int) -> list[re.Match[str]]:
+    """Up to MOST_WORDS - 1 whole words that end before ``start`` and begin at ``least`` or later."""
+    begin = start
+    for _ in range(MOST_WORDS - 1):
+        while begin > least and text[begin - 1] in _SPACES:
+            begin -= 1
+        while begin > least and text[begin - 1] not in _SPACES:
+            begin -= 1
+    return list(_WORD.finditer(text, begin, start))
+
+
 def model_spans(text: str, model: SpanModel) -> list[Span]:
     """Spans that the model finds around the digits and at-signs of a text."""
     found: list[Span] = []
@@ -249,19 +262,20 @@ def model_spans(text: str, model: SpanModel) -> list[Span]:
 
     position = 0
     while trigger := _TRIGGER.search(text, position):
-        start = trigger.start()
-        while start and text[start - 1] not in " \t\n\v\f\r":
-            start -= 1
-        if not words or start > words[-1].end() + 1:
-            if words:
+        covered = words[-1].end() if words else 0
+        if trigger.start() >= covered:
+            start = trigger.start()
+            while start > covered and text[start - 1] not in _SPACES:
+                start -= 1
+            before = _words_before(text, start, covered)
+            if words and len(before) == MOST_WORDS - 1:
                 read()
-            # Up to two words before the trigger, for its context.
-            words = list(_WORD.finditer(text, max(position, start - 80), start))[-2:]
-        words.append(_WORD.match(text, start))
-        position = words[-1].end()
-        for after in islice(_WORD.finditer(text, position), 2):
-            words.append(after)
-            position = after.end()
+                words = []
+            words += [*before, _WORD.match(text, start)]
+        # All words that may share a span with the trigger's own word, which may itself lie behind another trigger.
+        position = _WORD.match(text, trigger.start()).end()
+        covered = words[-1].end()
+        words += [w for w in islice(_WORD.finditer(text, position), MOST_WORDS - 1) if w.start() >= covered]
     if words:
         read()
     return found

@@ -243,4 +243,12 @@ def test_personal_data_patterns_and_model(docs, empty):
     assert "(988) 555-2485" in found
     assert [text[5:22] for text in ["mail bob [at] site.org today"] if personal_data.model_spans(text, model) == [(5, 0, 22)]] == ["bob [at] site.org"]
     assert personal_data.model_spans("version 4.0. of 1999", model) == []
+    # Made-up addresses and numbers in every notation that the model is trained on, within running text.
+    notations = ["bob@site.com", "bob [at] site.org", "bob (at) site [dot] net", "10.0.0.255", "4111111111111111"]
+    notations += ["(988) 555-2485", "988-555-2485", "+1 (988) 555-2485", "988 555 2485", "+49 988 555 2485", "988.555.2485"]
+    for notation in notations:
+        text = f"that is the one of the river and {notation} is in the garden of the house and that was all"
+        assert [text[a:b] for a, _, b in personal_data.model_spans(text, model)] == [notation]
+    text = "in 1999 the bob (at) site [dot] net and the eve (at) site [dot] net"
+    assert [text[a:b] for a, _, b in personal_data.model_spans(text, model)] == ["bob (at) site [dot] net", "eve (at) site [dot] net"]
     assert personal_data.find_personal_data(docs).count() == len(ROWS) and personal_data.find_personal_data(empty).count() == 0
