@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,3 +37,28 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterato
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def sized_batches(batches: Iterator[pa.RecordBatch], column: int, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows, cut so that the texts of ``column`` take ``most_bytes`` together; a longer text is alone in its batch."""
+    for batch in batches:
+        sizes = np.diff(text_buffers(batch.column(column))[1])
+        start = total = 0
+        for row, size in enumerate(sizes.tolist()):
+            if total and total + size > most_bytes:
+                yield batch.slice(start, row - start)
+                start, total = row, 0
+            total += size
+        if start < batch.num_rows:
+            yield batch.slice(start)
+
+
+def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of a column of texts without nulls, and where each text begins and the last one ends."""
+    texts = texts.cast(pa.large_binary())
+    if not len(texts):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    held = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data is not None else np.zeros(0, np.uint8)
+    return held, offsets - offsets[0]

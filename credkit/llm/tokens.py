@@ -50,6 +50,12 @@ class PieceEncoder:
         self.keeps_spaces = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
         self.lowers = self._whole("A") == self._whole("a")
 
+    def token_bytes(self) -> list[bytes]:
+        """What each id of a byte-level tokenizer stands for in a text."""
+        byte_of = {letter: bytes([b]) for b, letter in self.letters.items()}
+        tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        return [b"".join(byte_of.get(letter, letter.encode()) for letter in token) for token in tokens]
+
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
