@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from credkit.llm.text import sized_batches, text_of
-from credkit.llm.tokens import REMEMBERED, encoder
+from credkit.llm.tokens import encoder
 from credkit.sources.storage import checkpointed
 
-#: Bytes of text whose tokens are aligned together.
-CHUNK = 6 << 20
+#: Bytes of text that share one list of distinct id pairs, and of those whose tokens are aligned at a time.
+CHUNK, TOGETHER = 6 << 20, 1 << 17
 
 ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups string"
 _CHUNKS = (
@@ -53,19 +53,13 @@ class Spellings:
 
 
 class PieceIds:
-    """Ids that a sentence-piece model gives to texts, at the cost of their distinct words.
+    """Ids that a sentence-piece model gives to texts, a long text part by part."""
 
-    No piece holds a space after another character, so a text can be cut at such
-    a space; the model puts a space of its own before each part.
-    """
-
-    _WORDS = re.compile(rb" ( *[^ ]+| *$)")
+    _CUT = re.compile("(?<=[^ ]) ")
 
-    def __init__(self, path: str):
-        self.model = SentencePieceProcessor(model_file=path)
-        # It does not put one before nothing.
-        self.nothing = {b"": np.array([self.model.piece_to_id("▁")], "<u4").tobytes()}
-        self.known = dict(self.nothing)
+    def __init__(self, path: str, long: int = 1 << 20):
+        self.model, self.long = SentencePieceProcessor(model_file=path), long
+        self.space = self.model.piece_to_id("▁")
 
     def token_bytes(self) -> list[bytes]:
         """What each id stands for in a text."""
@@ -75,18 +69,19 @@ class PieceIds:
             found.append(bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode())
         return found
 
-    def ids(self, text: bytes) -> np.ndarray:
-        """Ids of a space, which the model adds, and the text."""
-        words = self._WORDS.findall(b" " + text) if b"  " in text or text[:1] == b" " else text.split(b" ")
-        try:
-            found = b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            if len(self.known) > REMEMBERED:
-                self.known = dict(self.nothing)
-            new = [*set(words).difference(self.known)]
-            self.known |= {word: np.array(ids, "<u4").tobytes() for word, ids in zip(new, self.model.encode([w.decode() for w in new], num_threads=1))}
-            found = b"".join(map(self.known.__getitem__, words))
-        return np.frombuffer(found, "<u4").astype(np.int64)
+    def ids(self, text: str) -> np.ndarray:
+        """Ids of a space, which the model adds, and the text.
+
+        No piece holds a space after another character, so a text can be cut
+        at such a space; the model then puts it back.
+        """
+        parts, start = [], 0
+        while len(text) - start > self.long and (cut := self._CUT.search(text, start + self.long)):
+            parts.append(np.array(self.model.encode(text[start : cut.start()]), np.int64))
+            start = cut.end()
+        # It does not put one before nothing.
+        parts.append(np.array(self.model.encode(text[start:]) if start < len(text) else [self.space], np.int64))
+        return np.concatenate(parts)
 
 
 class Aligner:
@@ -95,7 +90,7 @@ class Aligner:
     def __init__(self, byte_tokenizer: str, piece_model: str):
         self.encode_a, self.encode_b = encoder(byte_tokenizer), PieceIds(piece_model)
         bytes_a, bytes_b = self.encode_a.token_bytes(), self.encode_b.token_bytes()
-        self.first_b = len(bytes_a)
+        self.first_b, self.n_b = len(bytes_a), len(bytes_b)
         self.tokens = Spellings(bytes_a + bytes_b)
         numbers = [b"%d" % i for i in [*range(len(bytes_a)), *range(len(bytes_b))]]
         # Each id with what may follow it: another of its side, the other side, another group, nothing.
@@ -106,7 +101,7 @@ class Aligner:
         if not text:
             return None
         spaced = b" " + text
-        found = np.frombuffer(self.encode_a.ids(spaced), self.encode_a.dtype).astype(np.int64), self.encode_b.ids(text) + self.first_b
+        found = np.frombuffer(self.encode_a.ids(spaced), self.encode_a.dtype).astype(np.int64), self.encode_b.ids(text.decode()) + self.first_b
         return found if all(self.tokens.joined(ids)[0].tobytes() == spaced for ids in found) else None
 
     def groups(self, ids: np.ndarray, is_b: np.ndarray, last: np.ndarray, doc_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,48 +114,53 @@ class Aligner:
         return ends[doc_ends - 1], text
 
     def align(self, texts: list[bytes], describe: Callable[[bytes], str]) -> dict:
-        """Counts, groups and links of each text; links as distinct id pairs of the chunk and their times in each text."""
+        """Counts and groups of each text, and its links: each distinct one with its times, text after text."""
         found = [self.ids(t) for t in texts]
         have = np.array([f is not None for f in found], bool)
-        counts = {name: np.zeros(len(texts), np.int64) for name in ("n_a", "n_b", "n_groups", "n_links")}
-        none = np.zeros(0, np.int64)
-        out = counts | {"groups": [""] * len(texts), "pairs": none, "times": none, "doc_pairs": none, "doc_times": none, "doc_sizes": np.zeros(len(texts), np.int64)}
+        out = {name: np.zeros(len(texts), np.int64) for name in ("n_a", "n_b", "n_groups", "n_links", "doc_sizes")}
+        out |= {"groups": [""] * len(texts), "links": np.zeros(0, np.int64), "doc_times": np.zeros(0, np.int64)}
         if not have.any():
             return out
-        kept = [f for f in found if f is not None]
-        n_a, n_b = (np.array([len(f[side]) for f in kept]) for side in (0, 1))
-        ids = np.concatenate([*(f[0] for f in kept), *(f[1] for f in kept)])
-        del found, kept
+        n_a, n_b = (np.array([len(f[side]) for f in found if f is not None]) for side in (0, 1))
+        ids = np.concatenate([f[side] for side in (0, 1) for f in found if f is not None])
         # Both sides cover the same bytes, text after text.
+        a, b = slice(0, n_a.sum()), slice(n_a.sum(), None)
         size = self.tokens.sizes[ids]
-        ends = np.concatenate([np.cumsum(size[: n_a.sum()]), np.cumsum(size[n_a.sum() :])])
+        ends = np.concatenate([np.cumsum(size[a]), np.cumsum(size[b])])
         starts = ends - size
-        is_b = np.arange(len(ids)) >= n_a.sum()
+        is_b = np.repeat([0, 1], [n_a.sum(), n_b.sum()])
         doc = np.concatenate([np.repeat(np.arange(len(n_a)), n_a), np.repeat(np.arange(len(n_b)), n_b)])
         order = np.lexsort((is_b, starts))
         reached = np.maximum.accumulate(ends[order])
         begins = np.concatenate([[True], starts[order][1:] >= reached[:-1]])
-        group = np.cumsum(begins) - 1
-        counts["n_a"][have], counts["n_b"][have] = n_a, n_b
-        counts["n_groups"][have] = np.bincount(doc[order][begins], minlength=len(n_a))
-        written = np.lexsort((starts[order], is_b[order], group))
+        group = np.cumsum(begins)
+        out["n_a"][have], out["n_b"][have] = n_a, n_b
+        out["n_groups"][have] = np.bincount(doc[order][begins], minlength=len(n_a))
+        side = 2 * group + is_b[order]
+        written = np.argsort(side, kind="stable")
         last = np.flatnonzero(np.diff(group[written], append=-1))
-        text_ends, text = self.groups(ids[order][written], is_b[order][written].astype(np.int8), last, np.cumsum(n_a + n_b))
-        parts = [text[a:b].tobytes() for a, b in zip([0, *text_ends[:-1].tolist()], text_ends.tolist())]
-        for row, part in zip(np.flatnonzero(have).tolist(), parts):
-            out["groups"][row] = describe(part)
+        text_ends, text = self.groups(ids[order][written], side[written] & 1, last, np.cumsum(n_a + n_b))
+        for row, start, end in zip(np.flatnonzero(have).tolist(), [0, *text_ends[:-1].tolist()], text_ends.tolist()):
+            out["groups"][row] = describe(text[start:end].tobytes())
         # Each A token overlaps a run of B tokens.
-        a, b = slice(0, n_a.sum()), slice(n_a.sum(), None)
         first = np.searchsorted(ends[b], starts[a], side="right")
         many = np.searchsorted(starts[b], ends[a], side="left") - first
         left = np.repeat(np.arange(len(many)), many)
         right = np.arange(len(left)) - np.repeat(np.cumsum(many) - many - first, many)
-        counts["n_links"][have] = np.bincount(doc[a][left], minlength=len(n_a))
-        pair = (ids[a][left] << 32) | (ids[b][right] - self.first_b)
-        pairs, at, times = np.unique(pair, return_inverse=True, return_counts=True)
-        in_doc, doc_times = np.unique((doc[a][left] << 32) | at, return_counts=True)
-        out["doc_sizes"][have] = np.bincount(in_doc >> 32, minlength=len(n_a))
-        return out | {"pairs": pairs, "times": times, "doc_pairs": in_doc & 0xFFFFFFFF, "doc_times": doc_times}
+        out["n_links"][have] = np.bincount(doc[a][left], minlength=len(n_a))
+        every = self.first_b * self.n_b
+        links, out["doc_times"] = np.unique(doc[a][left] * every + ids[a][left] * self.n_b + ids[b][right] - self.first_b, return_counts=True)
+        out["doc_sizes"][have] = np.bincount(links // every, minlength=len(n_a))
+        return out | {"links": links % every}
+
+    def align_all(self, batch: pa.RecordBatch, describe: Callable[[bytes], str]) -> dict:
+        """:meth:`align` for a chunk, a few texts at a time; links become places among the chunk's distinct ``pairs``."""
+        parts = [self.align(part.column(1).to_pylist(), describe) for part in sized_batches([batch], 1, TOGETHER)]
+        out = {name: np.concatenate([part[name] for part in parts]) for name in parts[0] if name != "groups"}
+        pairs, places = np.unique(out.pop("links"), return_inverse=True)
+        times = np.bincount(places, out["doc_times"], len(pairs)).astype(np.int64)
+        pairs = (pairs // self.n_b << 32) | pairs % self.n_b
+        return out | {"groups": [g for part in parts for g in part["groups"]], "pairs": pairs, "times": times, "doc_pairs": places}
 
 
 @lru_cache(maxsize=1)
@@ -178,7 +178,7 @@ def _chunks(docs: DataFrame, byte_tokenizer: str, piece_model: str, describe: Ca
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, longs = _aligner(byte_tokenizer, piece_model), pa.list_(pa.int64())
         for batch in sized_batches(batches, 1, CHUNK):
-            out = aligner.align(batch.column(1).to_pylist(), describe)
+            out = aligner.align_all(batch, describe)
             columns = {"chunk": one(uuid.uuid4().hex, pa.string()), "doc_id": one(batch.column(0).to_pylist(), longs)}
             columns |= {name: one(out[name], longs) for name in ("n_a", "n_b", "n_groups", "n_links")}
             columns |= {"groups": one(out["groups"], pa.list_(pa.string())), "pairs": one(out["pairs"], longs), "times": one(out["times"], longs)}
