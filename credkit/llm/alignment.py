@@ -88,7 +88,7 @@ class Aligner:
     """Aligns the ids of a byte-level tokenizer (A) with those of a sentence-piece model (B)."""
 
     def __init__(self, byte_tokenizer: str, piece_model: str):
-        self.encode_a, self.encode_b = encoder(byte_tokenizer), PieceIds(piece_model)
+        self.encode_a, self.encode_b = encoder(byte_tokenizer, plain_specials=True), PieceIds(piece_model)
         bytes_a, bytes_b = self.encode_a.token_bytes(), self.encode_b.token_bytes()
         self.first_b, self.n_b = len(bytes_a), len(bytes_b)
         self.tokens = Spellings(bytes_a + bytes_b)

@@ -35,14 +35,17 @@ def _byte_letters() -> dict[int, str]:
 class PieceEncoder:
     """Encodes UTF-8 texts to packed little-endian ids, exactly as the tokenizer itself does.
 
-    Strings of special tokens in a text are ordinary text. ``ids`` of a text
-    are bytes of ``dtype`` (16 bits if the vocabulary fits, else 32).
+    Strings of special tokens in a text get the tokens' ids, as the tokenizer
+    does by default; with ``plain_specials`` they are ordinary text. ``ids`` of
+    a text are bytes of ``dtype`` (16 bits if the vocabulary fits, else 32).
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain_specials: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.specials = [] if plain_specials else [token.content.encode() for token in added]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.letters = _byte_letters()
         self.known: dict[bytes, bytes] = {}
@@ -87,6 +90,12 @@ class PieceEncoder:
         return ids
 
     def ids(self, text: bytes) -> bytes:
+        if any(special in text for special in self.specials):
+            self.tokenizer.encode_special_tokens = False
+            try:
+                return self._whole(text.decode())
+            finally:
+                self.tokenizer.encode_special_tokens = True
         pieces = self._pieces(text)
         if pieces is None:
             return self._whole(text.decode())
@@ -98,6 +107,6 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> PieceEncoder:
+def encoder(path: str, plain_specials: bool = False) -> PieceEncoder:
     """This worker's encoder for a tokenizer file, kept from task to task."""
-    return PieceEncoder(path)
+    return PieceEncoder(path, plain_specials)
