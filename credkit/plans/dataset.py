@@ -26,7 +26,7 @@ from credkit.plans.sql_common import (
     LABELLED_CTE,
     SPLIT_CTE,
 )
-from credkit.sources.storage import checkpointed, is_complete, new_run_dir, write_output
+from credkit.sources.storage import checkpointed, new_run_dir, write_output, write_tables
 from credkit.sources.tables import (
     APPLICATION_ATTRIBUTES,
     APPLICATION_COLUMNS,
@@ -257,11 +257,8 @@ def build_train_test_tables(
     """
     out = output_dir or new_run_dir(spark, "build_train_test_tables")
     split = split_joined(joined_table(spark, data_dir), fraction)
-    missing = [part for part in ("train", "test") if overwrite or not is_complete(spark, f"{out}/{part}")]
-    if not missing:
-        raise FileExistsError(f"both tables exist under {out}; pass overwrite=True to replace them")
-    for part in missing:
-        write_output(split.where(F.col("SPLIT") == part).select(*JOINED_COLUMNS), f"{out}/{part}", overwrite=overwrite)
+    parts = {part: split.where(F.col("SPLIT") == part).select(*JOINED_COLUMNS) for part in ("train", "test")}
+    write_tables(parts, out, overwrite=overwrite)
     return read_split_tables(spark, out)
 
 
@@ -323,13 +320,13 @@ ZIP_BY_POSITION_SQL = f"""WITH l AS (
 SELECT l.row_index, l.left_ID, r.right_ID, r.right_MONTHS_BALANCE, r.right_STATUS FROM l JOIN r USING (row_index)"""
 
 
-def quarantine_orphan_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def quarantine_orphan_records(spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False) -> DataFrame:
     """Applicants on only one side of the join; their rows are written to quarantine tables."""
     apps = applications(spark, data_dir)
     credit = credit_records(spark, data_dir)
     out = output_dir or new_run_dir(spark, "quarantine_orphan_records")
-    write_output(orphan_credit_rows(apps, credit), f"{out}/orphan_credit_rows")
-    write_output(applications_without_records(apps, credit), f"{out}/applications_without_records")
+    quarantined = {"orphan_credit_rows": orphan_credit_rows(apps, credit), "applications_without_records": applications_without_records(apps, credit)}
+    write_tables(quarantined, out, overwrite=overwrite)
     return orphan_ids(apps, credit)
 
 

@@ -8,11 +8,11 @@ shuffle; no job collects a key's rows into one list.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from credkit.functions.columns import DIGIT_STATUS_CODES, VALID_STATUS_CODES, is_number, normalized_status, normalized_text, whole_seconds_between
-from credkit.sources.storage import new_run_dir, write_output
+from credkit.sources.storage import new_run_dir, write_output, write_tables
 from credkit.sources.tables import (
     APPLICATION_ATTRIBUTES,
     APPLICATION_COLUMNS,
@@ -148,6 +148,89 @@ SELECT first_month, count(*) AS n_applicants, count(*) FILTER (WHERE bad) AS n_b
 FROM b GROUP BY first_month"""
 
 
+def roll_rates(credit: DataFrame) -> DataFrame:
+    """How often a status is followed by each status in the next month, and the share of each among its successors.
+
+    Months without a valid status, and months with several different ones, have
+    no status; nothing is counted across them.
+    """
+    status = normalized_status("STATUS")
+    known = credit.where(status.isNotNull() & (F.col("MONTHS_BALANCE") <= 0))
+    months = known.groupBy("ID", "MONTHS_BALANCE").agg(F.min(status).alias("status"), F.max(status).alias("other"))
+    # At most one row per month is left of an applicant, however many were reported.
+    by_month = Window.partitionBy("ID").orderBy("MONTHS_BALANCE")
+    clear = F.when(F.col("status") == F.col("other"), F.col("status"))
+    steps = months.select(
+        clear.alias("from_status"),
+        F.lead(clear).over(by_month).alias("to_status"),
+        (F.lead("MONTHS_BALANCE").over(by_month) - F.col("MONTHS_BALANCE")).alias("gap"),
+    )
+    steps = steps.where("gap = 1 AND from_status IS NOT NULL AND to_status IS NOT NULL")
+    counts = steps.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("n"))
+    # One row per pair of status codes.
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("from_status")))
+
+
+def status_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-to-month moves between repayment statuses: how often arrears worsen, stay or are cured."""
+    return roll_rates(credit_records(spark, data_dir))
+
+
+STATUS_ROLL_RATES_SQL = f"""WITH v AS (
+  SELECT ID, MONTHS_BALANCE AS m, min(upper(trim(STATUS))) AS s FROM credit_record
+  WHERE upper(trim(STATUS)) IN ({_VALID_SQL}) AND MONTHS_BALANCE <= 0
+  GROUP BY ID, MONTHS_BALANCE HAVING count(DISTINCT upper(trim(STATUS))) = 1
+), g AS (
+  SELECT a.s AS from_status, b.s AS to_status, count(*) AS n FROM v a JOIN v b ON a.ID = b.ID AND b.m = a.m + 1 GROUP BY ALL
+)
+SELECT from_status, to_status, n, n / sum(n) OVER (PARTITION BY from_status) AS share FROM g"""
+
+
+def late_periods(credit: DataFrame) -> DataFrame:
+    """Each longest run of consecutive months in which an applicant was 30 or more days past due.
+
+    A month without a valid status ends a run. outcome is 'cured' if the next
+    month has a valid status, 'open' if no later month has, else 'unknown'.
+    """
+    status = normalized_status("STATUS")
+    known = credit.where(status.isNotNull() & (F.col("MONTHS_BALANCE") <= 0))
+    worst = F.max(F.when(status.isin(*DIGIT_STATUS_CODES), status.cast("int"))).alias("worst")
+    # At most one row per month is left of an applicant, however many were reported.
+    months = known.groupBy("ID", "MONTHS_BALANCE").agg(worst)
+    by_month = Window.partitionBy("ID").orderBy("MONTHS_BALANCE")
+    late = months.withColumn("next_month", F.lead("MONTHS_BALANCE").over(by_month)).where("worst >= 1")
+    # Consecutive months keep their distance from their place among the late ones.
+    runs = late.withColumn("run", F.col("MONTHS_BALANCE") - F.row_number().over(by_month))
+    periods = runs.groupBy("ID", "run").agg(
+        F.min("MONTHS_BALANCE").alias("first_month"),
+        F.max("MONTHS_BALANCE").alias("last_month"),
+        F.count(F.lit(1)).alias("n_months"),
+        F.max("worst").alias("worst_code"),
+        F.max_by("next_month", "MONTHS_BALANCE").alias("next_month"),
+    )
+    cured = F.when(F.col("next_month").isNull(), "open").when(F.col("next_month") == F.col("last_month") + 1, "cured").otherwise("unknown")
+    return periods.withColumn("outcome", cured).drop("run", "next_month")
+
+
+def arrears_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken period of an applicant in arrears, how bad it got and whether it was cured."""
+    return late_periods(credit_records(spark, data_dir))
+
+
+ARREARS_EPISODES_SQL = f"""WITH v AS (
+  SELECT ID, MONTHS_BALANCE AS m, max(TRY_CAST(upper(trim(STATUS)) AS INTEGER)) AS worst FROM credit_record
+  WHERE upper(trim(STATUS)) IN ({_VALID_SQL}) AND MONTHS_BALANCE <= 0 GROUP BY ALL
+), late AS (SELECT * FROM v WHERE worst >= 1),
+firsts AS (SELECT a.ID, a.m FROM late a ANTI JOIN late b ON a.ID = b.ID AND b.m = a.m - 1),
+lasts AS (SELECT a.ID, a.m FROM late a ANTI JOIN late b ON a.ID = b.ID AND b.m = a.m + 1),
+spans AS (SELECT f.ID, f.m AS first_month, min(l.m) AS last_month FROM firsts f JOIN lasts l ON f.ID = l.ID AND l.m >= f.m GROUP BY ALL)
+SELECT s.ID, first_month, last_month, CAST(last_month - first_month + 1 AS BIGINT) AS n_months,
+       (SELECT max(worst) FROM late WHERE late.ID = s.ID AND late.m BETWEEN first_month AND last_month) AS worst_code,
+       CASE WHEN EXISTS (SELECT 1 FROM v WHERE v.ID = s.ID AND v.m = last_month + 1) THEN 'cured'
+            WHEN NOT EXISTS (SELECT 1 FROM v WHERE v.ID = s.ID AND v.m > last_month) THEN 'open' ELSE 'unknown' END AS outcome
+FROM spans s"""
+
+
 def credit_violations(credit: DataFrame, apps: DataFrame) -> DataFrame:
     """(ID, MONTHS_BALANCE, rule, n) for every rule an applicant-month breaks."""
     s = normalized_status("STATUS")
@@ -178,14 +261,13 @@ def credit_violations(credit: DataFrame, apps: DataFrame) -> DataFrame:
     )
 
 
-def validate_credit_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_credit_records(spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False) -> DataFrame:
     """Rule violations per applicant-month; rows with a bad status or month are quarantined."""
     credit = credit_records(spark, data_dir)
     violations = credit_violations(credit, applications(spark, data_dir))
     out = output_dir or new_run_dir(spark, "validate_credit_records")
-    write_output(violations, f"{out}/violations")
     bad = normalized_status("STATUS").isNull() | (F.col("MONTHS_BALANCE") > 0)
-    write_output(credit.where(bad), f"{out}/quarantine")
+    write_tables({"violations": violations, "quarantine": credit.where(bad)}, out, overwrite=overwrite)
     return spark.read.parquet(f"{out}/violations")
 
 
@@ -234,12 +316,11 @@ def resolve_applications(apps: DataFrame) -> tuple[DataFrame, DataFrame]:
     return resolved.select(*APPLICATION_COLUMNS), quarantined
 
 
-def resolve_duplicate_applications(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def resolve_duplicate_applications(spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False) -> DataFrame:
     """One application row per applicant whose rows agree; IDs with disagreeing rows are quarantined."""
     resolved, quarantined = resolve_applications(applications(spark, data_dir))
     out = output_dir or new_run_dir(spark, "resolve_duplicate_applications")
-    write_output(resolved, f"{out}/resolved")
-    write_output(quarantined, f"{out}/quarantine")
+    write_tables({"resolved": resolved, "quarantine": quarantined}, out, overwrite=overwrite)
     return spark.read.parquet(f"{out}/resolved")
 
 
@@ -287,18 +368,17 @@ def application_violations(apps: DataFrame) -> DataFrame:
     )
 
 
-def validate_applications(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_applications(spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False) -> DataFrame:
     """Field-rule violations per applicant and rule; rows breaking nothing are written as the clean table."""
     apps = applications(spark, data_dir)
     violations = application_violations(apps)
     out = output_dir or new_run_dir(spark, "validate_applications")
-    write_output(violations, f"{out}/violations")
     any_rule = F.lit(False)
     for _, cond in _application_rules():
         any_rule = any_rule | cond
     duplicated = application_agreement(apps).where(~F.col("agree")).select("ID")
     clean = apps.where(~any_rule).join(duplicated, "ID", "left_anti")
-    write_output(clean, f"{out}/clean")
+    write_tables({"violations": violations, "clean": clean}, out, overwrite=overwrite)
     return spark.read.parquet(f"{out}/violations")
 
 
@@ -434,3 +514,15 @@ APPEND_FEED_TO_CREDIT_RECORD_SQL = f"""WITH {LATEST_STATUS_CTE}
 SELECT c.ID, c.MONTHS_BALANCE, c.STATUS FROM credit_record c
 WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.ID = c.ID AND l.MONTHS_BALANCE = c.MONTHS_BALANCE)
 UNION ALL SELECT ID, MONTHS_BALANCE, STATUS FROM latest"""
+
+RECONCILE_FEED_WITH_RECORDS_SQL = f"""WITH {LATEST_STATUS_CTE},
+f AS (SELECT ID, MONTHS_BALANCE, upper(trim(STATUS)) AS feed_status FROM latest),
+r AS (
+  SELECT ID, MONTHS_BALANCE, upper(trim(STATUS)) AS record_status, count(*) AS n_records FROM credit_record GROUP BY ALL
+)
+SELECT r.ID, r.MONTHS_BALANCE, 'conflict' AS difference, feed_status, record_status, n_records
+FROM r JOIN f ON r.ID = f.ID AND r.MONTHS_BALANCE = f.MONTHS_BALANCE WHERE feed_status IS DISTINCT FROM record_status
+UNION ALL
+SELECT ID, MONTHS_BALANCE, 'not_in_feed', NULL, record_status, n_records FROM r ANTI JOIN f USING (ID, MONTHS_BALANCE)
+UNION ALL
+SELECT ID, MONTHS_BALANCE, 'not_in_records', feed_status, NULL, 0 FROM f ANTI JOIN r USING (ID, MONTHS_BALANCE)"""

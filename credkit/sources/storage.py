@@ -91,6 +91,22 @@ def write_output(
     return path
 
 
+def write_tables(tables: dict[str, DataFrame], folder: str, *, overwrite: bool = False) -> None:
+    """Write tables that belong together, each as ``<folder>/<name>``, and mark the folder complete at the end.
+
+    After a stop at any point a rerun in the same folder writes what is
+    missing. ``FileExistsError`` if all tables are there, unless ``overwrite``.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    missing = [name for name in tables if overwrite or not is_complete(spark, f"{folder}/{name}")]
+    if not missing and is_complete(spark, folder):
+        raise FileExistsError(f"all tables exist under {folder}; pass overwrite=True to replace them")
+    for name in missing:
+        write_output(tables[name], f"{folder}/{name}", overwrite=overwrite)
+    fs, marker = _fs_path(spark, f"{folder}/_SUCCESS")
+    fs.create(marker, True).close()
+
+
 def tables_dir(spark: SparkSession) -> str:
     """This application's own folder for materialized tables; removed when the application ends."""
     app = spark.sparkContext.applicationId

@@ -11,7 +11,7 @@ a stopped job restarts from its last committed batch:
   streaming aggregations over those distinct events, read back as a second
   file stream; their per-key aggregates are kept in the checkpoint's state
   store and their changed rows update a keyed table
-  (:class:`~credkit.streaming.sinks.KeyedSnapshotSink`).
+  (:class:`~credkit.streaming.sinks.KeyedTableSink`).
 
 No watermark is set: late events are counted however late they arrive, and
 re-sends are recognized however much later they come. A deployment with
@@ -24,20 +24,24 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from credkit.functions.columns import normalized_status, utc_date
+from credkit.functions.columns import normalized_status, normalized_text, utc_date
 from credkit.plans.quality import first_arrivals
 from credkit.sources.storage import is_file, list_children, new_run_dir, path_exists, write_output
 from credkit.sources.tables import STATUS_FEED_SCHEMA, credit_records, table_path
-from credkit.streaming.sinks import AppendOnceSink, KeyedSnapshotSink
+from credkit.streaming.sinks import AppendOnceSink, KeyedTableSink
 
 _EVENT_COLUMNS = ["EVENT_ID", "ID", "MONTHS_BALANCE", "STATUS", "REPORTED_AT", "INGESTED_AT", "SOURCE"]
+DAILY_SCHEMA = "report_date date, source string, ID bigint, n_events bigint, n_bad_status bigint"
 LATEST_SCHEMA = "ID bigint, MONTHS_BALANCE int, STATUS string, REPORTED_AT timestamp, EVENT_ID bigint, n_reports bigint"
 
 
-def feed_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The status feed as a stream; ``feed_path`` is a folder of Parquet files or a single file."""
-    reader = spark.readStream.schema(STATUS_FEED_SCHEMA)
+def feed_stream(
+    spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None, schema: StructType = STATUS_FEED_SCHEMA
+) -> DataFrame:
+    """The status feed, or another table by its schema, as a stream; ``feed_path`` is a folder of Parquet files or a single file."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = feed_path.rstrip("/")
@@ -49,7 +53,7 @@ def feed_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def _run_to_end(writer, checkpoint: str) -> None:
+def run_to_end(writer, checkpoint: str) -> None:
     """Process everything available, in as many micro-batches as the source yields, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -59,7 +63,7 @@ def _run_to_end(writer, checkpoint: str) -> None:
 
 def run_dedupe_events(stream: DataFrame, root: str) -> AppendOnceSink:
     sink = AppendOnceSink(f"{root}/events", "EVENT_ID", lambda b: first_arrivals(b).select(*_EVENT_COLUMNS))
-    _run_to_end(stream.writeStream.foreachBatch(sink), f"{root}/checkpoint")
+    run_to_end(stream.writeStream.foreachBatch(sink), f"{root}/checkpoint")
     return sink
 
 
@@ -87,11 +91,11 @@ def latest_status_updates(distinct_events: DataFrame) -> DataFrame:
     )
 
 
-def run_latest_status(stream: DataFrame, root: str) -> KeyedSnapshotSink:
-    sink = KeyedSnapshotSink(f"{root}/latest", ["ID", "MONTHS_BALANCE"])
+def run_latest_status(stream: DataFrame, root: str) -> KeyedTableSink:
+    sink = KeyedTableSink(f"{root}/latest", ["ID", "MONTHS_BALANCE"])
     events = distinct_event_stream(stream, root)
     writer = latest_status_updates(events).writeStream.outputMode("update").foreachBatch(sink)
-    _run_to_end(writer, f"{root}/checkpoint")
+    run_to_end(writer, f"{root}/checkpoint")
     return sink
 
 
@@ -105,11 +109,11 @@ def daily_id_counts(distinct_events: DataFrame) -> DataFrame:
     return agg.select(utc_date(F.col("day.start")).alias("report_date"), "source", "ID", "n_events", "n_bad_status")
 
 
-def run_status_counts(stream: DataFrame, root: str) -> KeyedSnapshotSink:
-    sink = KeyedSnapshotSink(f"{root}/daily_ids", ["report_date", "source", "ID"])
+def run_status_counts(stream: DataFrame, root: str) -> KeyedTableSink:
+    sink = KeyedTableSink(f"{root}/daily_ids", ["report_date", "source", "ID"])
     events = distinct_event_stream(stream, root)
     writer = daily_id_counts(events).writeStream.outputMode("update").foreachBatch(sink)
-    _run_to_end(writer, f"{root}/checkpoint")
+    run_to_end(writer, f"{root}/checkpoint")
     return sink
 
 
@@ -142,8 +146,7 @@ def stream_status_counts_by_day(spark: SparkSession, data_dir: str, output_dir:
     """Distinct reports, applicants and bad statuses per UTC reporting day and bureau, from the stream."""
     root = output_dir or new_run_dir(spark, "stream_status_counts_by_day")
     sink = run_status_counts(feed_stream(spark, table_path(data_dir, "status_feed")), root)
-    schema = "report_date date, source string, ID bigint, n_events bigint, n_bad_status bigint"
-    return rollup_daily_counts(sink.table(spark, schema))
+    return rollup_daily_counts(sink.table(spark, DAILY_SCHEMA))
 
 
 def merge_latest_into_credit(credit: DataFrame, latest: DataFrame) -> DataFrame:
@@ -167,3 +170,31 @@ def append_feed_to_credit_record(spark: SparkSession, data_dir: str, output_dir:
     if not path_exists(spark, f"{target}/_SUCCESS"):
         write_output(merge_latest_into_credit(credit_records(spark, data_dir), latest), target)
     return spark.read.parquet(target)
+
+
+def feed_differences(latest: DataFrame, credit: DataFrame) -> DataFrame:
+    """Applicant-months on which the feed's latest statuses and the credit rows disagree, or which only one side has.
+
+    Statuses are compared without outer spaces and in upper case; a null status
+    equals only null. One row per differing record status, with the number of
+    credit rows that hold it; a month that only the feed has gives one row.
+    """
+    keys = ["ID", "MONTHS_BALANCE"]
+    fed = latest.select(*keys, normalized_text("STATUS").alias("feed_status"), F.lit(True).alias("_fed"))
+    records = credit.groupBy(*keys, normalized_text("STATUS").alias("record_status")).agg(F.count(F.lit(1)).alias("n_records"))
+    both = records.join(fed, keys, "full_outer")
+    difference = (
+        F.when(F.col("_fed").isNull(), "not_in_feed")
+        .when(F.col("n_records").isNull(), "not_in_records")
+        .when(~F.col("feed_status").eqNullSafe(F.col("record_status")), "conflict")
+    )
+    return both.withColumn("difference", difference).where("difference IS NOT NULL").select(
+        *keys, "difference", "feed_status", "record_status", F.coalesce("n_records", F.lit(0)).cast("long").alias("n_records")
+    )
+
+
+def reconcile_feed_with_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Applicant-months on which the streamed bureau feed and the monthly credit table differ."""
+    root = output_dir or new_run_dir(spark, "reconcile_feed_with_records")
+    latest = stream_latest_monthly_status(spark, data_dir, root)
+    return feed_differences(latest, credit_records(spark, data_dir))

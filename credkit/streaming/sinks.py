@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credkit.sources.storage import is_complete, list_children, write_output
+from credkit.sources.storage import checkpointed, is_complete, list_children, write_output
 
 
 class AppendOnceSink:
@@ -55,44 +55,56 @@ class AppendOnceSink:
         return spark.read.parquet(self.path).drop("batch")
 
 
-class KeyedSnapshotSink:
+class KeyedTableSink:
     """Maintains a table keyed by ``keys`` from the updated rows of each micro-batch.
 
-    Version N (``<path>/v=N``) is version N-1 with the batch's keys replaced
-    by the batch's rows (copy-on-write, like a MERGE), written as one
-    committed output. A replayed batch rebuilds the same version from the
-    same predecessor; a committed version is never rewritten.
+    Rows lie in ``buckets`` buckets by a hash of their keys. Batch N writes
+    only the buckets that its keys fall in: their latest rows with the batch's
+    keys replaced (copy-on-write, like a MERGE), under ``<path>/data/v=N``. A
+    small table ``<path>/versions/v=N`` then tells for every bucket which batch
+    wrote it last, and publishes the batch. A replayed batch builds the same
+    buckets from the same predecessors; published ones are never rewritten, so
+    readers of an earlier version are not disturbed.
     """
 
-    def __init__(self, path: str, keys: list[str]):
-        self.path, self.keys = path.rstrip("/"), keys
+    def __init__(self, path: str, keys: list[str], buckets: int = 64):
+        self.path, self.keys, self.buckets = path.rstrip("/"), keys, buckets
 
     def versions(self, spark: SparkSession) -> list[int]:
-        out = []
-        for name in list_children(spark, self.path):
-            if name.startswith("v=") and is_complete(spark, f"{self.path}/{name}"):
-                out.append(int(name[2:]))
-        return sorted(out)
+        """Published batches, in order."""
+        folder = f"{self.path}/versions"
+        names = [name for name in list_children(spark, folder) if name.startswith("v=") and is_complete(spark, f"{folder}/{name}")]
+        return sorted(int(name[2:]) for name in names)
+
+    def _written_by(self, spark: SparkSession, version: int) -> dict[int, int]:
+        """For each bucket that holds rows, the batch that wrote it last; one row per bucket."""
+        rows = spark.read.schema("bucket int, version long").parquet(f"{self.path}/versions/v={version}").collect()
+        return {r["bucket"]: r["version"] for r in rows}
 
-    def _version_path(self, v: int) -> str:
-        return f"{self.path}/v={v:012d}"
+    def _rows(self, spark: SparkSession, written_by: dict[int, int], schema) -> DataFrame:
+        paths = [f"{self.path}/data/v={version}/_bucket={bucket}" for bucket, version in sorted(written_by.items())]
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        target = self._version_path(batch_id)
-        if is_complete(spark, target):
+        earlier = self.versions(spark)
+        if batch_id in earlier:
             return
-        earlier = [v for v in self.versions(spark) if v < batch_id]
-        merged = batch
-        if earlier:
-            previous = spark.read.parquet(self._version_path(earlier[-1]))
-            merged = previous.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(batch)
-        write_output(merged, target)
-
-    def table(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        batch = checkpointed(batch)
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        touched = {r[0] for r in batch.select(bucket).distinct().collect()}
+        written_by = self._written_by(spark, earlier[-1]) if earlier else {}
+        previous = self._rows(spark, {b: v for b, v in written_by.items() if b in touched}, batch.schema)
+        same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in self.keys]
+        kept = previous.alias("old").join(batch.select(*self.keys).alias("new"), same, "left_anti")
+        merged = kept.unionByName(batch).withColumn("_bucket", bucket)
+        target = f"{self.path}/data/v={batch_id}"
+        if not is_complete(spark, target):
+            write_output(merged.repartition("_bucket"), target, partition_by=["_bucket"])
+        published = {**written_by, **dict.fromkeys(touched, batch_id)}
+        write_output(spark.createDataFrame(list(published.items()), "bucket int, version long").coalesce(1), f"{self.path}/versions/v={batch_id}")
+
+    def table(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The rows of the latest published version."""
         versions = self.versions(spark)
-        if not versions:
-            if schema is None:
-                raise RuntimeError(f"no committed version under {self.path}")
-            return spark.createDataFrame([], schema)
-        return spark.read.parquet(self._version_path(versions[-1]))
+        return self._rows(spark, self._written_by(spark, versions[-1]) if versions else {}, schema)

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, duck, rows_of_spark
-from credkit.plans import quality
+from credkit.plans import dataset, quality
 from credkit.plans.changes import ChangeMergedTable
+from credkit.sources import storage
 from credkit.sources.tables import APPLICATION_CHANGES_SCHEMA, APPLICATION_SCHEMA
 
 CASES = [
@@ -14,6 +15,8 @@ CASES = [
     ("account_status_summary", quality.account_status_summary, quality.ACCOUNT_STATUS_SUMMARY_SQL),
     ("applicant_bad_flag", quality.applicant_bad_flag, quality.APPLICANT_BAD_FLAG_SQL),
     ("vintage_delinquency", quality.vintage_delinquency, quality.VINTAGE_DELINQUENCY_SQL),
+    ("status_roll_rates", quality.status_roll_rates, quality.STATUS_ROLL_RATES_SQL),
+    ("arrears_episodes", quality.arrears_episodes, quality.ARREARS_EPISODES_SQL),
     ("validate_credit_records", quality.validate_credit_records, quality.VALIDATE_CREDIT_RECORDS_SQL),
     ("resolve_duplicate_applications", quality.resolve_duplicate_applications, quality.RESOLVE_DUPLICATE_APPLICATIONS_SQL),
     ("validate_applications", quality.validate_applications, quality.VALIDATE_APPLICATIONS_SQL),
@@ -92,3 +95,51 @@ def test_change_feed_any_order_any_batches(spark, scratch_dir):
         for b in batches:
             table.apply(b)
         assert rows_of_spark(table.current()) == expected
+
+
+def test_roll_rates_stop_at_gaps_and_unclear_months(spark):
+    rows = [
+        (1, -5, "0"), (1, -4, " 1"), (1, -4, "1 "), (1, -3, "c"),  # 0 -> 1 -> C, one month reported twice
+        (1, -1, "C"), (1, 0, "C"), (1, 1, "5"),  # a missing month before, a month to come after
+        (2, -3, "0"), (2, -2, "0"), (2, -2, "2"), (2, -1, "0"),  # the middle month is unclear
+        (3, -3, "0"), (3, -2, "?"), (3, -2, None), (3, -1, "0"),  # and here it has no valid status
+        (4, -2, "0"), (4, -1, "0"), (4, -1, "N/A"),
+    ]
+    got = quality.roll_rates(spark.createDataFrame(rows, "ID long, MONTHS_BALANCE int, STATUS string")).collect()
+    assert sorted(map(tuple, got)) == [("0", "0", 1, 0.5), ("0", "1", 1, 0.5), ("1", "C", 1, 1.0), ("C", "C", 1, 1.0)]
+
+
+@pytest.mark.parametrize(
+    "job", [quality.resolve_duplicate_applications, quality.validate_applications, quality.validate_credit_records, dataset.quarantine_orphan_records]
+)
+def test_jobs_with_two_outputs_resume_after_a_stop(spark, sf_small, scratch_dir, monkeypatch, job):
+    out, write, written = f"{scratch_dir}/stopped-{job.__name__}", storage.write_output, []
+
+    def stops_after_one(df, path, **options):
+        if written:
+            raise InterruptedError("stopped")
+        written.append(write(df, path, **options))
+
+    monkeypatch.setattr(storage, "write_output", stops_after_one)
+    with pytest.raises(InterruptedError):
+        job(spark, sf_small, out)
+    assert not storage.is_complete(spark, out)
+    monkeypatch.setattr(storage, "write_output", write)
+    assert rows_of_spark(job(spark, sf_small, out)) == rows_of_spark(job(spark, sf_small))
+    with pytest.raises(FileExistsError):
+        job(spark, sf_small, out)
+    assert job(spark, sf_small, out, overwrite=True).count() > 0
+
+
+def test_arrears_end_at_gaps_and_cures(spark):
+    rows = [
+        (1, -9, "1"), (1, -8, " 3"), (1, -8, "C"), (1, -7, "0"),  # cured; a second status of a month does not end it
+        (1, -5, "5"), (1, -3, "2"),  # a missing month between, and no row after the second
+        (2, -4, "1"), (2, -3, "?"), (2, -2, "1"), (2, -1, "x"),  # an invalid status is no row
+        (3, 0, "2"), (3, 1, "2"), (4, -1, "0"),
+    ]
+    got = quality.late_periods(spark.createDataFrame(rows, "ID long, MONTHS_BALANCE int, STATUS string")).collect()
+    assert sorted(map(tuple, got)) == [
+        (1, -9, -8, 2, 3, "cured"), (1, -5, -5, 1, 5, "unknown"), (1, -3, -3, 1, 2, "open"),
+        (2, -4, -4, 1, 1, "unknown"), (2, -2, -2, 1, 1, "cured"), (3, 0, 0, 1, 2, "open"),
+    ]
