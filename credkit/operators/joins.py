@@ -24,6 +24,13 @@ def join_records(applications: DataFrame, credit: DataFrame) -> DataFrame:
     return applications.join(credit, "ID", "inner").select(*JOINED_COLUMNS)
 
 
+def joined_sizes(applications: DataFrame, credit: DataFrame) -> DataFrame:
+    """(ID, n): how many rows :func:`join_records` gives for each ID, without joining the rows."""
+    a = applications.groupBy("ID").agg(F.count(F.lit(1)).alias("a"))
+    c = credit.groupBy("ID").agg(F.count(F.lit(1)).alias("c"))
+    return a.join(c, "ID").select("ID", (F.col("a") * F.col("c")).alias("n"))
+
+
 def orphan_ids(applications: DataFrame, credit: DataFrame) -> DataFrame:
     """IDs present on only one side: (ID, side, n_rows).
 

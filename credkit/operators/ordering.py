@@ -148,14 +148,13 @@ def zip_by_position(
     return lnum.join(rnum, index, "inner")
 
 
-
-
 def split_by_leading_key(
     df: DataFrame,
     key: str,
     rest_order: list[Column],
     fraction: float = 0.8,
     split_col: str = "SPLIT",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Same result as :func:`ordered_split` for the order ``[asc(key)] + rest_order``, without a global sort.
 
@@ -164,9 +163,9 @@ def split_by_leading_key(
     straddle the cut. Rows of earlier keys are train and rows of later keys
     are test by comparison alone; only the boundary key's rows are numbered
     (range-partitioned by ``rest_order``, so even a hot key is spread over
-    tasks). Null keys sort first.
+    tasks). Null keys sort first. ``sizes`` (key, n), if known, saves the count.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_w"))
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_w")) if sizes is None else sizes.select(key, F.col("n").alias("_w"))
     cum, n = running_total_with_sum(counts, [asc(key)], "_w", "_cum")
     cut = train_count(int(n), fraction)
     if cut == 0:

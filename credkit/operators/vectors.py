@@ -1,23 +1,24 @@
 """Feature-vector operators on ``array<double>`` columns.
 
-Vectors are kept as plain arrays so every step stays a JVM-side expression
-(whole-stage code generation, no Python per row); they become ML vectors only
-at the boundary to ``pyspark.ml`` estimators (``array_to_vector``).
-Learned statistics (covariances, principal axes, F scores) come from one
-distributed aggregation each; only the d x d result reaches the driver.
+Vectors are kept as plain arrays so that every step per row is a JVM-side
+expression; they become ML vectors only at the boundary to ``pyspark.ml``
+estimators (``array_to_vector``). Covariances, principal axes and F scores all
+come from the same moments per class, which NumPy takes batch by batch in one
+pass; only d x d results reach the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
-from pyspark import StorageLevel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Correlation, Summarizer
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from credkit.functions.columns import is_number
-from credkit.sources.storage import checkpointed
 
 
 def assemble(df: DataFrame, columns: list[str], out: str = "features") -> DataFrame:
@@ -66,47 +67,93 @@ def dot_rows(features: Column | str, axes: np.ndarray) -> Column:
     return F.array(*out)
 
 
+#: Partitions' results are merged in so many tasks before they reach the driver.
+MERGES = 64
+_MOMENTS = "label string, n bigint, mean array<double>, scatter array<double>"
+
+
+@dataclass
+class Moments:
+    """Number of rows, means and scatter matrix (sums of products of deviations from the means) of vectors."""
+
+    n: int
+    mean: np.ndarray
+    scatter: np.ndarray
+
+    @classmethod
+    def of(cls, rows: np.ndarray) -> Moments:
+        # Differences to the first row keep entries that never change free of rounding.
+        shifted = rows - rows[0]
+        centre = shifted.mean(axis=0)
+        shifted -= centre
+        return cls(len(rows), rows[0] + centre, shifted.T @ shifted)
+
+    def merged(self, other: Moments) -> Moments:
+        n, apart = self.n + other.n, other.mean - self.mean
+        scatter = self.scatter + other.scatter + np.outer(apart, apart) * (self.n * other.n / n)
+        return Moments(n, self.mean + apart * (other.n / n), scatter)
+
+
+def _merge(into: dict[str | None, Moments], label: str | None, found: Moments) -> None:
+    into[label] = into[label].merged(found) if label in into else found
+
+
+def _moment_rows(found: dict[str | None, Moments]) -> pa.RecordBatch:
+    columns = [list(found), [m.n for m in found.values()], [m.mean for m in found.values()], [m.scatter.ravel() for m in found.values()]]
+    types = [pa.string(), pa.int64(), pa.list_(pa.float64()), pa.list_(pa.float64())]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["label", "n", "mean", "scatter"])
+
+
+def _read_moments(rows: pa.RecordBatch | pa.Table, into: dict[str | None, Moments]) -> None:
+    for r in rows.to_pylist():
+        mean = np.array(r["mean"])
+        _merge(into, r["label"], Moments(r["n"], mean, np.array(r["scatter"]).reshape(len(mean), len(mean))))
+
+
+def class_moments(df: DataFrame, features: str = "features", label: str | None = "label") -> dict[str | None, Moments]:
+    """:class:`Moments` of the feature arrays for each label (as text), from one pass over the rows.
+
+    Every partition gives one small result per label; these are merged in
+    MERGES tasks and then on the driver, however many partitions there are.
+    """
+
+    def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[str | None, Moments] = {}
+        for batch in batches:
+            if batch.num_rows:
+                labels, rows = batch.column(0), batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+                for value in labels.unique():
+                    same = pc.is_null(labels) if value.as_py() is None else pc.fill_null(pc.equal(labels, value), False)
+                    _merge(found, value.as_py(), Moments.of(rows[same.to_numpy(zero_copy_only=False)]))
+        yield _moment_rows(found)
+
+    def of_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[str | None, Moments] = {}
+        for batch in batches:
+            _read_moments(batch, found)
+        yield _moment_rows(found)
+
+    text = F.lit(None) if label is None else F.col(label)
+    parts = df.select(text.cast("string").alias("label"), F.col(features).cast("array<double>")).mapInArrow(of_rows, _MOMENTS)
+    out: dict[str | None, Moments] = {}
+    _read_moments(parts.repartition(MERGES).mapInArrow(of_moments, _MOMENTS).toArrow(), out)
+    return out
+
+
 def feature_moments(df: DataFrame, width: int, features: str = "features") -> dict:
     """Row count, means, sample variances, covariance and correlation matrices of the array entries.
 
-    Two JVM passes (``Summarizer`` and ``Correlation``, both tree aggregations
-    of whole vectors), whatever the width; only d x d results reach the driver.
     Undefined entries (fewer than two rows, or a zero-variance entry in a
     correlation) are NaN.
     """
-    vec = array_to_vector(F.col(features)).alias("_v")
-    # Two passes read the vectors: keep them for the duration of this call.
-    vectors = df.select(vec).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _moments_of(vectors, width)
-    finally:
-        vectors.unpersist()
-
-
-def _moments_of(vectors: DataFrame, width: int) -> dict:
-    stats = vectors.select(Summarizer.metrics("count", "mean", "variance").summary(F.col("_v")).alias("s")).collect()[0]["s"]
-    n = int(stats["count"]) if stats is not None and stats["count"] is not None else 0
-    nan = np.full((width, width), np.nan)
-    if n < 2:
-        return {"n": n, "mean": np.full(width, np.nan), "var": np.full(width, np.nan), "cov": nan, "corr": nan.copy()}
-    mean = stats["mean"].toArray()
-    var = stats["variance"].toArray()
-    sd = np.sqrt(np.maximum(var, 0.0))
-    constant = var <= 0
-    if constant.all():
-        corr = np.full((width, width), np.nan)
-    else:
-        # Correlation of the varying entries only (constant ones have no correlation).
-        keep = [i for i in range(width) if not constant[i]]
-        sub = vectors.select(array_to_vector(F.array(*[vector_to_array(F.col("_v"))[i] for i in keep])).alias("_w"))
-        part = Correlation.corr(sub, "_w").collect()[0][0].toArray()
-        corr = np.full((width, width), np.nan)
-        for a, i in enumerate(keep):
-            for b, j in enumerate(keep):
-                corr[i, j] = part[a, b]
-    cov = np.where(np.isnan(corr), 0.0, corr) * np.outer(sd, sd)
-    np.fill_diagonal(cov, var)
-    return {"n": n, "mean": mean, "var": var, "cov": cov, "corr": corr}
+    all_rows = class_moments(df, features, None).get(None)
+    if all_rows is None or all_rows.n < 2:
+        nan = np.full((width, width), np.nan)
+        return {"n": 0 if all_rows is None else all_rows.n, "mean": nan[0], "var": nan[0], "cov": nan, "corr": nan.copy()}
+    cov = all_rows.scatter / (all_rows.n - 1)
+    var = np.diag(cov).copy()
+    sd = np.where(var > 0, np.sqrt(var), np.nan)
+    return {"n": all_rows.n, "mean": all_rows.mean, "var": var, "cov": cov, "corr": cov / np.outer(sd, sd)}
 
 
 def covariance_aggregates(df: DataFrame, width: int, features: str = "features") -> dict:
@@ -166,45 +213,18 @@ def principal_axes(cov: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
 def anova_f_table(df: DataFrame, width: int, features: str = "features", label: str = "label") -> DataFrame:
     """(feature_index, f_value, rank): one-way ANOVA F of each entry against the label.
 
-    F = (SSB / (k - 1)) / (SSW / (n - k)) from per-class count, mean and
-    population variance (one grouped aggregation, then a k x d table).
+    F = (SSB / (k - 1)) / (SSW / (n - k)) from the moments of each class.
     F is null when k < 2, n <= k or SSW = 0; rank 1 is the largest F, ties by
     smaller index, nulls last.
     """
-    arr = F.col(features)
-    per_class = df.groupBy(label).agg(
-        F.count(F.lit(1)).alias("n_k"),
-        *[F.avg(arr[i]).alias(f"m_{i}") for i in range(width)],
-        *[F.var_pop(arr[i]).alias(f"v_{i}") for i in range(width)],
-    )
-    # One row per class: materialize it once, since it is read twice below.
-    per_class = checkpointed(per_class)
-    cells = [
-        F.struct(F.lit(i).alias("feature_index"), F.col(f"m_{i}").alias("mean_k"), F.col(f"v_{i}").alias("var_k"))
-        for i in range(width)
-    ]
-    long = per_class.select(label, "n_k", F.explode(F.array(*cells)).alias("c")).select(
-        label, "n_k", "c.feature_index", "c.mean_k", "c.var_k"
-    )
-    totals = long.groupBy("feature_index").agg(
-        F.sum("n_k").alias("n"),
-        F.count(F.lit(1)).alias("k"),
-        (F.sum(F.col("n_k") * F.col("mean_k")) / F.sum("n_k")).alias("grand"),
-    )
-    parts = (
-        long.join(totals, "feature_index")
-        .groupBy("feature_index", "n", "k")
-        .agg(
-            F.sum(F.col("n_k") * (F.col("mean_k") - F.col("grand")) * (F.col("mean_k") - F.col("grand"))).alias("ssb"),
-            F.sum(F.col("n_k") * F.col("var_k")).alias("ssw"),
-        )
-    )
-    defined = (F.col("k") >= 2) & (F.col("n") > F.col("k")) & (F.col("ssw") != 0)
-    f_value = F.when(defined, (F.col("ssb") / (F.col("k") - 1)) / (F.col("ssw") / (F.col("n") - F.col("k"))))
-    scored = parts.select(F.col("feature_index").cast("int"), f_value.alias("f_value"))
-    # All features, including those of an empty input (no class rows): F is then null.
-    every = df.sparkSession.range(width).select(F.col("id").cast("int").alias("feature_index"))
-    scored = every.join(scored, "feature_index", "left")
-    # Ranking window over the d feature rows only (bounded by the vector width).
-    rank_window = Window.orderBy(F.col("f_value").desc_nulls_last(), F.col("feature_index").asc())
-    return scored.withColumn("rank", F.row_number().over(rank_window).cast("int"))
+    classes = list(class_moments(df, features, label).values())
+    f_value: list[float | None] = [None] * width
+    n, k = sum(m.n for m in classes), len(classes)
+    if k >= 2 and n > k:
+        grand = sum(m.n * m.mean for m in classes) / n
+        between = sum(m.n * (m.mean - grand) ** 2 for m in classes) / (k - 1)
+        within = sum(np.diag(m.scatter) for m in classes) / (n - k)
+        f_value = [float(b / w) if w > 0 else None for b, w in zip(between, within)]
+    best_first = sorted(range(width), key=lambda i: (f_value[i] is None, -(f_value[i] or 0.0), i))
+    rows = [(i, f_value[i], best_first.index(i) + 1) for i in range(width)]
+    return df.sparkSession.createDataFrame(rows, "feature_index int, f_value double, rank int")

@@ -14,6 +14,7 @@ from credkit.functions.columns import present_count, presence_threshold
 from credkit.operators.encoding import apply_vocabulary, learn_vocabulary, status_label
 from credkit.operators.joins import join_records as join_tables
 from credkit.operators.joins import (
+    joined_sizes,
     applications_without_records,
     orphan_credit_rows,
     orphan_ids,
@@ -72,13 +73,16 @@ def label_records(joined: DataFrame, positive_statuses: list[str] | None = None)
     return coded.withColumn("label", status_label("status_code"))
 
 
-def split_joined(joined: DataFrame, fraction: float = 0.8) -> DataFrame:
-    """The joined rows with SPLIT 'train' for the leading share in join order, else 'test'.
+def split_joined_table(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> DataFrame:
+    """The application-credit join with SPLIT 'train' for the leading share in join order, else 'test'.
 
-    The result is materialized once in the shared checkpoint folder, since
-    every consumer reads it more than once (vocabulary learning, then encoding).
+    The cut follows from the rows per ID of both tables, so the join runs once.
+    The result is materialized in the shared checkpoint folder, since every
+    consumer reads it more than once (vocabulary learning, then encoding).
     """
-    return checkpointed(split_by_leading_key(joined, "ID", joined_order()[1:], fraction))
+    apps, credit = applications(spark, data_dir), credit_records(spark, data_dir)
+    split = split_by_leading_key(join_tables(apps, credit), "ID", joined_order()[1:], fraction, sizes=joined_sizes(apps, credit))
+    return checkpointed(split)
 
 
 def keep_present_rows(df: DataFrame, columns: list[str], fraction: float) -> DataFrame:
@@ -256,7 +260,7 @@ def build_train_test_tables(
     rows read back, with SPLIT.
     """
     out = output_dir or new_run_dir(spark, "build_train_test_tables")
-    split = split_joined(joined_table(spark, data_dir), fraction)
+    split = split_joined_table(spark, data_dir, fraction)
     parts = {part: split.where(F.col("SPLIT") == part).select(*JOINED_COLUMNS) for part in ("train", "test")}
     write_tables(parts, out, overwrite=overwrite)
     return read_split_tables(spark, out)
@@ -274,7 +278,7 @@ BUILD_TRAIN_TEST_TABLES_SQL = f"WITH {SPLIT_CTE} SELECT * FROM split"
 
 def split_overlap_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applicants with rows on both sides of the train-test cut."""
-    split = split_joined(joined_table(spark, data_dir))
+    split = split_joined_table(spark, data_dir)
     per_id = split.groupBy("ID").agg(
         F.sum(F.when(F.col("SPLIT") == "train", 1).otherwise(0)).cast("long").alias("n_train_rows"),
         F.sum(F.when(F.col("SPLIT") == "test", 1).otherwise(0)).cast("long").alias("n_test_rows"),

@@ -37,7 +37,7 @@ from credkit.plans.dataset import (
     encode_categories,
     joined_table,
     keep_present_rows,
-    split_joined,
+    split_joined_table,
 )
 from credkit.plans.sql_common import JOINED_CTE, SPLIT_CTE
 from credkit.sources.tables import CATEGORY_COLUMNS, FEATURE_NAMES, JOINED_COLUMNS, NUMERIC_FEATURES
@@ -85,7 +85,7 @@ def prepared_features(
     train_fraction: float = 0.8,
     presence_fraction: float = 0.8,
 ) -> DataFrame:
-    split = split_joined(joined_table(spark, data_dir), train_fraction)
+    split = split_joined_table(spark, data_dir, train_fraction)
     return prepare_from_split(split, normalize, presence_fraction)
 
 
@@ -156,7 +156,7 @@ PREPARE_FEATURES_SQL = f"{PREPARED_CTE} SELECT * FROM prepared"
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learned category codes per text column with their train frequencies."""
-    split = split_joined(joined_table(spark, data_dir))
+    split = split_joined_table(spark, data_dir)
     train = keep_present_rows(split, JOINED_COLUMNS, 0.8).where(F.col("SPLIT") == "train")
     return learn_vocabulary(train, ENCODED_COLUMNS)
 
@@ -174,7 +174,7 @@ CATEGORY_VOCABULARY_SQL = (
 
 def unseen_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per text column: test rows (and distinct values) whose value never occurs in train."""
-    split = split_joined(joined_table(spark, data_dir))
+    split = split_joined_table(spark, data_dir)
     kept = keep_present_rows(split, JOINED_COLUMNS, 0.8)
     long = kept.select("SPLIT", *ENCODED_COLUMNS).unpivot(["SPLIT"], ENCODED_COLUMNS, "column_name", "value")
     long = long.where(F.col("value").isNotNull())

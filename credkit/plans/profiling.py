@@ -2,8 +2,8 @@
 
 Per-column statistics are computed for all columns in one pass by unpivoting
 to (table_name, column_name, value) and grouping, so adding a column adds no
-job. Exact quartiles avoid collecting any column's values in one task: the
-values are first counted per distinct value (map-side combine), then a
+job. Exact quartiles avoid collecting any column's values in one task: only
+values close to a quartile are counted one by one (map-side combine), then a
 distributed running total over the range-sorted counts locates each quartile.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from credkit.operators.ordering import asc, running_total
 from credkit.plans.features import prepared_features
+from credkit.sources.storage import checkpointed
 from credkit.sources.tables import APPLICATION_COLUMNS, CREDIT_COLUMNS, applications, credit_records
 
 # Numeric columns profiled per table.
@@ -68,10 +69,32 @@ def _moments(values: DataFrame) -> DataFrame:
     )
 
 
-def exact_quartiles(values: DataFrame) -> DataFrame:
-    """(table_name, column_name, p25, p50, p75): pq is the smallest v with at least q*n values <= v."""
-    counts = values.groupBy(*_KEYS, "value").agg(F.count(F.lit(1)).alias("w"))
-    cum = running_total(counts, [asc("table_name"), asc("column_name"), asc("value")], "w", "cum")
+def exact_quartiles(values: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """(table_name, column_name, p25, p50, p75): pq is the smallest v with at least q*n values <= v.
+
+    Approximate percentiles a little below and above each quartile bracket it.
+    Only the distinct values within the brackets are sorted; what lies between
+    is counted. Should a quartile lie outside after all, everything is sorted.
+    """
+    near = [q + side * 3 / accuracy for q in (0.25, 0.5, 0.75) for side in (-1, 1)]
+    brackets = values.groupBy(*_KEYS).agg(F.percentile_approx("value", near, accuracy).alias("edges"))
+    found = checkpointed(_located_quartiles(values, brackets))
+    if not found.where("p25 IS NULL OR p50 IS NULL OR p75 IS NULL").limit(1).count():
+        return found
+    everything = brackets.withColumn("edges", F.lit([-float("inf"), float("inf")] * 3))
+    return _located_quartiles(values, everything)
+
+
+def _located_quartiles(values: DataFrame, brackets: DataFrame) -> DataFrame:
+    """Quartiles that lie in a bracket (null: not in one); ``edges`` holds lower and upper ends in turn."""
+    edges, v = F.col("edges"), F.col("value")
+    entered = sum((v >= edges[i]).cast("int") for i in (0, 2, 4))
+    left = sum((v > edges[i]).cast("int") for i in (1, 3, 5))
+    # The stretch of a value grows with it; the values of one stretch are all inside or all outside.
+    dealt = values.join(F.broadcast(brackets), _KEYS).select(*_KEYS, (entered + left).alias("stretch"), F.when(entered > left, v).alias("value"))
+    counts = dealt.groupBy(*_KEYS, "stretch", "value").agg(F.count(F.lit(1)).alias("w"))
+    order = [asc("table_name"), asc("column_name"), asc("stretch"), asc("value")]
+    cum = running_total(counts, order, "w", "cum")
     base = cum.groupBy(*_KEYS).agg(F.min(F.col("cum") - F.col("w")).alias("_base"), F.sum("w").alias("_n"))
     local = cum.join(F.broadcast(base), _KEYS).select(
         *_KEYS,

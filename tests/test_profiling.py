@@ -1,6 +1,9 @@
 """Profiling jobs against reference SQL, and approximate jobs against exact answers."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, duck
 from credkit.plans import profiling
@@ -45,3 +48,21 @@ def test_approx_distinct_within_error(spark, sf_mid):
         exact = con.execute(f"SELECT count(DISTINCT {r['column_name']}) FROM {r['table_name']}").fetchall()[0][0]
         allowed = 2 if exact < 100 else 0.05 * exact
         assert abs(r["approx_distinct"] - exact) <= allowed, (r, exact)
+
+
+def test_quartiles_are_exact_on_ties_and_wherever_brackets_lie(spark, monkeypatch):
+    rng = random.Random(9)
+    columns = {"ties": [float(rng.choice([1, 2, 2, 2, 7])) for _ in range(999)], "one": [5.0], "spread": [rng.gauss(0, 1e6) for _ in range(3001)], "same": [3.0] * 50}
+    values = spark.createDataFrame([("t", c, v) for c, vs in columns.items() for v in vs], "table_name string, column_name string, value double")
+
+    def ranked(vs, q):
+        return sorted(vs)[-(-len(vs) * q // 4) - 1]
+
+    want = {c: tuple(ranked(vs, q) for q in (1, 2, 3)) for c, vs in columns.items()}
+    for accuracy in (10_000, 100, 12):
+        got = {r.column_name: (r.p25, r.p50, r.p75) for r in profiling.exact_quartiles(values, accuracy).collect()}
+        assert got == want
+    # Brackets that miss a quartile are noticed, and everything is sorted.
+    located = profiling._located_quartiles
+    monkeypatch.setattr(profiling, "_located_quartiles", lambda v, b: located(v, b.withColumn("edges", F.expr("IF(edges[0] = double('-inf'), edges, array(9e9D, 9e9D, 9e9D, 9e9D, 9e9D, 9e9D))"))))
+    assert {r.column_name: (r.p25, r.p50, r.p75) for r in profiling.exact_quartiles(values).collect()} == want
