@@ -2,12 +2,13 @@
 
 Every word that training texts hold LEAST_SEEN times or more has vectors of its
 own; rarer words share them by spelling. The vectors of the two words before a
-token, turned by one matrix per position, predict it: words are the leaves of a
-binary tree, frequent ones near the root, and each branch on the way to a word
-is taken with a probability that depends on the context. The probabilities of
-all words thus add up to one, at a cost that grows with the depth of the tree
-only. Among rare words of one spelling, each has its add-one share; one unseen
-word counts for each spelling.
+token, turned by one matrix per position, predict it. The model is trained by
+noise-contrastive estimation: it learns to tell the words of the texts from
+words drawn by frequency, which needs no sum over the vocabulary. To score, the
+probabilities are normalised in two steps, over classes of words and over the
+words of one class, so the cost of a token grows with the root of the
+vocabulary. Among rare words of one spelling, each has its add-one share; one
+unseen word counts for each spelling.
 
 A sample of bounded size gives the model its start. Then tasks train on their own
 part of the texts, and each row of the model becomes the mean of their results,
@@ -18,12 +19,13 @@ distributed table; rare words are looked up in it by a join.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,12 @@ from credkit.sources.storage import checkpointed
 LEAST_SEEN = 5
 SPELLINGS = 48
 WIDTH = 16
-STEP = 1024
+STEP = 2048
+RATE = 0.2
+#: Drawn to contrast with the tokens: classes for a whole step, words for each token.
+NOISE_CLASSES, NOISE_WORDS = 64, 4
+#: Tokens in one matrix product.
+PRODUCT = 2048
 LEAST_STEPS = 400
 BLOCK = 1 << 14
 START_WORDS = 1_000_000
@@ -71,20 +78,29 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, batch.column(0).to_pylist()), np.uint64, batch.num_rows)
+        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column(1)], ["word", "n"])
+
+
 class Vocabulary:
-    """The words with vectors of their own and their counts, and how to read a text with them."""
+    """The words with vectors of their own, known by their 64-bit hashes, and their counts."""
 
-    def __init__(self, words: list[bytes], counts: np.ndarray):
-        self.place = {w: i for i, w in enumerate(words)}
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray):
+        self.leaf = np.argsort(hashes)
+        self.hashes, self.size = hashes[self.leaf], len(hashes)
         self.log_counts = np.log10(counts + 1.0)
 
     def read(self, text: bytes) -> tuple[np.ndarray, list[bytes]]:
         """The leaf of each token (rare words: one for each spelling, after all others), and the rare words."""
         words = text.lower().split() + [END]
-        leaves = np.fromiter(map(self.place.get, words, repeat(-1)), np.int32, len(words))
-        others = np.flatnonzero(leaves < 0)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        at = np.minimum(np.searchsorted(self.hashes, hashes), self.size - 1)
+        leaves = self.leaf[at].astype(np.int32)
+        others = np.flatnonzero(self.hashes[at] != hashes)
         rest = [words[i] for i in others]
-        leaves[others] = [len(self.place) + spelling(w) for w in rest]
+        leaves[others] = [self.size + spelling(w) for w in rest]
         return leaves, rest
 
 
@@ -95,67 +111,57 @@ def contexts(texts: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([np.stack([np.append([0, 0], t)[:-2], np.append([0], t)[:-1], t]) for t in texts], axis=1).astype(np.int32)
 
 
-class Tree:
-    """A Huffman tree: for each leaf, then each branch, the branch above (-1: none) and the side (1 or -1) it lies on."""
+class Classes:
+    """Leaves in order of frequency, cut into about as many classes as each of them has members."""
 
     def __init__(self, counts: np.ndarray):
-        n = len(counts)
-        order = np.argsort(counts, kind="stable")
-        leaves, weights = counts[order].tolist(), []
-        above, side, a, b = [-1] * (2 * n - 1), np.ones(2 * n - 1, np.int8), 0, 0
-        odds = np.zeros(n - 1)
-        for k in range(n - 1):
-            pair = []
-            for _ in range(2):
-                if b >= len(weights) or (a < n and leaves[a] <= weights[b]):
-                    pair.append((a, leaves[a]))
-                    a += 1
-                else:
-                    pair.append((n + b, weights[b]))
-                    b += 1
-            (i, less), (j, more) = pair
-            above[i] = above[j] = k
-            side[i] = -1
-            odds[k] = more / less
-            weights.append(less + more)
-        places = np.append(order, np.arange(n, 2 * n - 1))
-        self.above, self.side = np.empty(2 * n - 1, np.int32), np.empty(2 * n - 1, np.int8)
-        self.above[places], self.side[places] = above, side
-        self.log_odds = np.log(odds)
-        depth = np.zeros(n, np.int16)
-        for k in range(n - 3, -1, -1):  # the last branch is the root
-            depth[k] = depth[above[n + k]] + 1
-        self.depth = depth[self.above[:n]] + 1
-        self.n = n
-
-    def ways(self, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """From the leaves, deepest first, up to the root: branches and sides of those that are not there yet."""
-        places = leaves
-        left = len(leaves) - np.cumsum(np.bincount(self.depth[leaves]))
-        for n in [len(leaves), *left[1:-1]]:
-            places = places[:n]
-            branches = self.above[places]
-            yield branches, self.side[places]
-            places = branches + self.n
+        order = np.argsort(-counts, kind="stable")
+        self.n, self.size = len(counts), math.isqrt(len(counts) - 1) + 1
+        self.place = np.empty(self.n, np.int32)
+        self.place[order] = np.arange(self.n)
+        self.until = np.cumsum(counts[order])
+        self.first = np.arange(0, self.n, self.size)
+        self.mass = np.add.reduceat(counts[order], self.first)
+        self.before = np.cumsum(self.mass) - self.mass
+        self.log_mass = np.log(self.mass / self.mass.sum()).astype(np.float32)
+        self.log_share = np.log(counts[order] / np.repeat(self.mass, self.size)[: self.n]).astype(np.float32)
+
+    def draw(self, rng: np.random.Generator, n: int) -> np.ndarray:
+        """Classes by their share of all tokens."""
+        return np.searchsorted(self.before, rng.random(n) * self.until[-1], side="right") - 1
+
+    def draw_within(self, rng: np.random.Generator, classes: np.ndarray, n: int) -> np.ndarray:
+        """For each class, ``n`` places of its members by their share of it."""
+        at = self.before[classes, None] + rng.random((len(classes), n)) * self.mass[classes, None]
+        last = np.minimum(self.first[classes] + self.size, self.n) - 1
+        return np.clip(np.searchsorted(self.until, at, side="right"), self.first[classes, None], last[:, None])
+
+
+def _log_normalised(scores: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Log-probability of the ``own`` column of each row, of all columns; overwrites the scores."""
+    scores -= scores.max(axis=1, keepdims=True)
+    chosen = scores[np.arange(len(own)), own]
+    return chosen - np.log(np.exp(scores, out=scores).sum(axis=1))
 
 
 class WordModel:
-    """Word vectors, a matrix for each of two positions, and a vector with a bias for each branch of the tree."""
+    """Vectors of words as context, of words and classes as predictions (with a bias), and a matrix for each of two positions."""
 
-    def __init__(self, tree: Tree, seed: int = 5):
+    def __init__(self, classes: Classes, seed: int = 5):
         rng = np.random.default_rng(seed)
-        self.words = rng.normal(0, 0.3, (tree.n, WIDTH)).astype(np.float32)
+        self.words = rng.normal(0, 0.3, (classes.n, WIDTH)).astype(np.float32)
         self.turns = np.tile(np.eye(WIDTH), (2, 1)).astype(np.float32)
         self.turns += rng.normal(0, 0.1, self.turns.shape)
-        self.branches = np.zeros((tree.n - 1, WIDTH), np.float32)
-        self.branches[:, -1] = tree.log_odds  # without context: word frequencies
+        self.outputs = np.zeros((classes.n, WIDTH), np.float32)
+        self.classes = np.zeros((len(classes.first), WIDTH), np.float32)
+        self.outputs[:, -1], self.classes[:, -1] = classes.log_share, classes.log_mass  # without context: word frequencies
 
-    def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return self.words, self.branches, self.turns
+    def parts(self) -> tuple[np.ndarray, ...]:
+        return self.words, self.outputs, self.classes, self.turns
 
     def copy(self) -> WordModel:
         new = object.__new__(WordModel)
-        new.words, new.branches, new.turns = (p.copy() for p in self.parts())
+        new.words, new.outputs, new.classes, new.turns = (p.copy() for p in self.parts())
         return new
 
     def predicted(self, before: np.ndarray) -> np.ndarray:
@@ -163,27 +169,49 @@ class WordModel:
         context[:, -1] = 1  # for the bias
         return context
 
-    def log_probabilities(self, tree: Tree, tokens: np.ndarray) -> np.ndarray:
-        """Natural log-probability of each token's leaf; ``tokens`` as from :func:`contexts`."""
+    def log_probabilities(self, classes: Classes, tokens: np.ndarray) -> np.ndarray:
+        """Natural log-probability of each token's leaf; ``tokens`` as from :func:`contexts`.
+
+        First its class among all classes, then the leaf among the members of
+        its class, each from one matrix product for many tokens.
+        """
         out = np.empty(tokens.shape[1])
-        for start in range(0, tokens.shape[1], 1 << 14):
-            part = tokens[:, start : start + (1 << 14)]
-            order = np.argsort(-tree.depth[part[2]], kind="stable")
-            context, logs = self.predicted(part[:2, order]), np.zeros(len(order), np.float32)
-            for branches, sides in tree.ways(part[2, order]):
-                n = len(branches)
-                score = np.einsum("ij,ij->i", context[:n], self.branches[branches]) * sides
-                logs[:n] -= np.log1p(np.exp(-np.clip(score, -60, 60)))
+        for start in range(0, tokens.shape[1], 1 << 16):
+            part = tokens[:, start : start + (1 << 16)]
+            place = classes.place[part[2]]
+            order = np.argsort(place // classes.size, kind="stable")
+            place, context = place[order], self.predicted(part[:2, order])
+            own, logs = place // classes.size, np.empty(len(place))
+            for at in range(0, len(place), PRODUCT):
+                rows = slice(at, at + PRODUCT)
+                logs[rows] = _log_normalised(context[rows] @ self.classes.T, own[rows])
+            cuts = np.flatnonzero(np.diff(own, prepend=-1, append=-1))
+            for begin, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+                first = int(own[begin]) * classes.size
+                members = self.outputs[first : first + classes.size].T
+                for at in range(begin, end, PRODUCT):
+                    rows = slice(at, min(at + PRODUCT, end))
+                    logs[rows] += _log_normalised(context[rows] @ members, place[rows] - first)
             out[start + order] = logs
         return out
 
 
+def _surprise(scores: np.ndarray, log_odds: np.ndarray, real: bool) -> np.ndarray:
+    """How far a token's taken side, drawn from the texts or from noise, is from what its score says."""
+    from_texts = 1 / (1 + np.exp(np.clip(log_odds - scores, -60, 60)))
+    return (1 - from_texts if real else -from_texts).astype(np.float32)
+
+
 class Training:
-    """Stochastic gradient ascent on one task's texts, with a rate for each row of the model."""
+    """Noise-contrastive estimation on one task's texts, with a rate for each row of the model.
+
+    The model learns to tell each token's class from classes drawn by
+    frequency, and the word from words drawn by frequency within its class.
+    """
 
-    def __init__(self, tree: Tree, model: WordModel, rate: float = 0.15):
-        self.tree, self.model, self.rate = tree, model, rate
-        self.squares = [np.ones(len(p), np.float32) for p in (model.words, model.branches)]
+    def __init__(self, classes: Classes, model: WordModel, rate: float = RATE, seed: int = 7):
+        self.classes, self.model, self.rate, self.rng = classes, model, rate, np.random.default_rng(seed)
+        self.squares = [np.ones(len(p), np.float32) for p in (model.words, model.outputs, model.classes)]
         self.uses = [np.zeros(len(p), np.float32) for p in model.parts()]
         self.turn_squares = np.ones_like(model.turns)
 
@@ -197,26 +225,32 @@ class Training:
         self.model.parts()[which][own] += self.rate * total / np.sqrt(self.squares[which][own])[:, None]
 
     def step(self, tokens: np.ndarray) -> None:
-        model = self.model
-        tokens = tokens[:, np.argsort(-self.tree.depth[tokens[2]], kind="stable")]
-        context = model.predicted(tokens[:2])
-        back, rows, grads = np.zeros_like(context), [], []
-        for branches, sides in self.tree.ways(tokens[2]):
-            n = len(branches)
-            vectors = model.branches[branches]
-            score = np.einsum("ij,ij->i", context[:n], vectors) * sides
-            error = (sides / (1 + np.exp(np.clip(score, -60, 60)))).astype(np.float32)[:, None]
-            back[:n] += error * vectors
-            rows.append(branches)
-            grads.append(error * context[:n])
+        model, classes = self.model, self.classes
+        context, place = model.predicted(tokens[:2]), classes.place[tokens[2]]
+        own, noise = place // classes.size, classes.draw(self.rng, NOISE_CLASSES)
+        # Every token is contrasted with the same classes: two matrix products.
+        log_odds = math.log(NOISE_CLASSES) + classes.log_mass
+        vectors, others = model.classes[own], model.classes[noise]
+        right = _surprise(np.einsum("ij,ij->i", context, vectors), log_odds[own], True)[:, None]
+        wrong = _surprise(context @ others.T, log_odds[noise], False)
+        back = right * vectors + wrong @ others
+        class_rows, class_grads = np.append(own, noise), np.concatenate([right * context, wrong.T @ context])
+        drawn = classes.draw_within(self.rng, own, NOISE_WORDS)
+        log_odds = math.log(NOISE_WORDS) + classes.log_share
+        vectors, others = model.outputs[place], model.outputs[drawn]
+        right = _surprise(np.einsum("ij,ij->i", context, vectors), log_odds[place], True)[:, None]
+        wrong = _surprise(np.einsum("ij,ikj->ik", context, others), log_odds[drawn], False)
+        back += right * vectors + np.einsum("ik,ikj->ij", wrong, others)
         back[:, -1] = 0
         turns = np.concatenate([model.words[t].T @ back for t in tokens[:2]])
         words = np.concatenate([back @ model.turns[:WIDTH].T, back @ model.turns[WIDTH:].T])
-        self._add(1, np.concatenate(rows), np.concatenate(grads))
+        contrasted = (wrong[:, :, None] * context[:, None]).reshape(-1, WIDTH)
+        self._add(1, np.append(place, drawn), np.concatenate([right * context, contrasted]))
+        self._add(2, class_rows, class_grads)
         self._add(0, tokens[:2].ravel(), words)
         self.turn_squares += turns**2
         model.turns += self.rate * turns / np.sqrt(self.turn_squares)
-        self.uses[2] += tokens.shape[1]
+        self.uses[3] += tokens.shape[1]
 
     def run(self, texts: Iterator[np.ndarray]) -> None:
         """One step for every STEP tokens; few texts are gone through again, up to LEAST_STEPS steps."""
@@ -254,8 +288,8 @@ def _trained(texts: DataFrame, shared, start: WordModel) -> WordModel:
     begin = texts.sparkSession.sparkContext.broadcast(start)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (vocabulary, tree), first = shared.value, begin.value
-        training = Training(tree, first.copy())
+        (vocabulary, classes), first = shared.value, begin.value
+        training = Training(classes, first.copy())
         training.run(vocabulary.read(t)[0] for batch in small_batches(batches) for t in batch.column(0).to_pylist())
         for part, (old, new, uses) in enumerate(zip(first.parts(), training.model.parts(), training.uses)):
             for block in range(0, len(old), BLOCK):
@@ -293,18 +327,18 @@ def _partial_scores(texts: DataFrame, shared, fitted) -> DataFrame:
     """Each document's sums over the words of the vocabulary, and its rare words for the join."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (vocabulary, tree), (model, log_masses) = shared.value, fitted.value
+        (vocabulary, classes), (model, log_masses) = shared.value, fitted.value
         for batch in small_batches(batches):
             if not batch.num_rows:
                 continue
             leaves, rest = zip(*(vocabulary.read(t) for t in batch.column(2).to_pylist()))
             sizes = np.array([len(x) for x in leaves])
             starts, every = np.cumsum(sizes) - sizes, np.concatenate(leaves)
-            scores = model.log_probabilities(tree, contexts(leaves)) / np.log(10)
-            known = every < len(vocabulary.place)
+            scores = model.log_probabilities(classes, contexts(leaves)) / np.log(10)
+            known = every < vocabulary.size
             logs = np.zeros(len(every))
             logs[known] = vocabulary.log_counts[every[known]]
-            scores[~known] -= log_masses[every[~known] - len(vocabulary.place)]
+            scores[~known] -= log_masses[every[~known] - vocabulary.size]
             sums = [np.add.reduceat(x, starts) for x in (known.astype(np.int64), logs, scores)]
             columns = [pa.array(sizes, pa.int64()), *map(pa.array, sums), pa.array(rest, pa.list_(pa.binary()))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], names)
@@ -332,10 +366,11 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     counts = checkpointed(_word_counts(training))
     n, v = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     own = (F.col("n") >= LEAST_SEEN) & (F.octet_length("word") <= SENT_BYTES) & (F.col("word") != F.lit(END))
-    common = counts.where(own).orderBy(F.desc("n"), "word").toArrow()
+    common = counts.where(own).mapInArrow(_hashed, "word bigint, n bigint").orderBy(F.desc("n"), "word").toArrow()
     rare = counts.where(~own & (F.col("word") != F.lit(END)))
     ends = training.count()
-    vocabulary = Vocabulary([END, *common["word"].to_pylist()], np.append(ends, common["n"].to_numpy()))
+    hashes = np.append(np.uint64(xxhash.xxh3_64_intdigest(END)), common["word"].to_numpy().view(np.uint64))
+    vocabulary = Vocabulary(hashes, np.append(ends, common["n"].to_numpy()))
 
     def masses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SPELLINGS, np.int64)
@@ -348,14 +383,14 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     mass = np.ones(SPELLINGS)
     for s, m in rare.mapInArrow(masses, "spelling int, mass bigint").groupBy("spelling").agg(F.sum("mass")).collect():
         mass[s] += m
-    tree = Tree(np.concatenate([[ends + 1.0], common["n"].to_numpy() + 1.0, mass]))
-    shared = sc.broadcast((vocabulary, tree))
-    model = WordModel(tree)
+    classes = Classes(np.concatenate([[ends + 1.0], common["n"].to_numpy() + 1.0, mass]))
+    shared = sc.broadcast((vocabulary, classes))
+    model = WordModel(classes)
     if n:
         share = int(min(1.0, START_WORDS / n) * (1 << 20))
         # By pieces of bounded length, so that one long text does not fill the sample.
         sample = training.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 20)) < share).select(F.substring("text", 1, 1 << 16).alias("text"))
-        start = Training(tree, model)
+        start = Training(classes, model)
         start.run(vocabulary.read(t)[0] for t in sample.toArrow()["text"].to_pylist())
         model = _trained(training, shared, model)
     fitted = sc.broadcast((model, np.log10(mass)))

@@ -214,12 +214,12 @@ def test_model_beats_word_frequencies_on_held_out_texts(spark, empty):
 
 def test_word_probabilities_add_up_to_one_in_every_context():
     counts = np.random.default_rng(3).integers(1, 500, 300).astype(float)
-    tree = language_model.Tree(counts)
-    model = language_model.WordModel(tree)
+    classes = language_model.Classes(counts)
+    model = language_model.WordModel(classes)
     every = np.arange(300)
-    total = lambda a, b: np.exp(model.log_probabilities(tree, np.stack([every * 0 + a, every * 0 + b, every]))).sum()
+    total = lambda a, b: np.exp(model.log_probabilities(classes, np.stack([every * 0 + a, every * 0 + b, every]))).sum()
     assert total(1, 2) == pytest.approx(1, abs=1e-4)
-    language_model.Training(tree, model).run([np.random.default_rng(k).integers(0, 300, 2000) for k in range(5)])
+    language_model.Training(classes, model).run([np.random.default_rng(k).integers(0, 300, 2000) for k in range(5)])
     assert total(1, 2) == pytest.approx(1, abs=1e-4) and total(299, 7) == pytest.approx(1, abs=1e-4)
 
 
@@ -252,3 +252,14 @@ def test_personal_data_patterns_and_model(docs, empty):
     text = "in 1999 the bob (at) site [dot] net and the eve (at) site [dot] net"
     assert [text[a:b] for a, _, b in personal_data.model_spans(text, model)] == ["bob (at) site [dot] net", "eve (at) site [dot] net"]
     assert personal_data.find_personal_data(docs).count() == len(ROWS) and personal_data.find_personal_data(empty).count() == 0
+
+
+def test_word_counts_and_frequency_scores_match_brute_force(docs):
+    texts = [((r[1] or "").encode().lower().split() + [b""], zlib.crc32(("" if r[0] is None else str(r[0])).encode()) % 7 == 2, r[0]) for r in ROWS]
+    counts = Counter(w for words, held_out, _ in texts if not held_out for w in words)
+    n = sum(counts.values())
+    share = lambda w: math.log10((counts[w] + 1) / (n + len(counts) + 1))
+    want = Counter((i, held_out, len(words), sum(counts[w] > 0 for w in words), n, round(sum(map(share, words)), 3)) for words, held_out, i in texts)
+    got = language_model.score_documents(docs).collect()
+    assert Counter((r.doc_id, r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 3)) for r in got) == want
+    assert all(r.score < 0 for r in got)
