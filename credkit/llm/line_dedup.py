@@ -17,14 +17,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from credkit.llm.selection import part_by_keys
 from credkit.llm.text import text_of, word_array
 from credkit.sources.storage import checkpointed
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _read(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    text = text_of(text_col)
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+
+
+def _lines(rows: DataFrame) -> DataFrame:
     """One row per line with a word: where it stands (``at``), its words and its identity."""
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
-    split = rows.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "raw"))
+    split = rows.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
     at = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "line").alias("at")
     return split.select(at, word_array(F.col("raw")).alias("words")).where(F.size("words") > 0).withColumn(
         "id", F.unhex(F.md5(F.array_join("words", " ").cast("binary")))
@@ -85,14 +90,18 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, id_col: str = "doc_id"
     exact repeats, and are not compared with longer ones. Blank lines stay.
     Documents without such lines have no row.
     """
-    lines = _lines(docs, id_col, text_col)
+    rows = _read(docs, id_col, text_col)
     halves = F.when(F.size("words") >= least_words, _half_keys(F.col("words")))
-    distinct = checkpointed(lines.withColumn("halves", halves).groupBy("id").agg(F.min("at").alias("first"), F.first("halves").alias("halves")))
+    lines = checkpointed(_lines(rows).select("id", "at", halves.alias("halves")))
+    distinct = lines.groupBy("id").agg(F.min("at").alias("first"), F.first("halves").alias("halves"), F.count(F.lit(1)).alias("n"))
+    distinct = checkpointed(distinct)
     halves = distinct.select("id", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo != hi").select("half")
-    partnered = checkpointed(halves.join(shared, "half", "left_semi").select("id").distinct())
-    held = partnered.join(distinct.select("id", "first"), "id")
-    texts = lines.join(held.withColumnRenamed("id", "of"), (F.col("id") == F.col("of")) & (F.col("at") == F.col("first")))
+    partnered = halves.join(shared, "half", "left_semi").select("id").distinct()
+    held = checkpointed(partnered.join(distinct.select("id", "first"), "id").withColumnRenamed("id", "of"))
+    # Only documents in which such a line stands first are read again, for its words.
+    _, holders = part_by_keys(rows, held.select("first.doc_id", "first.text_hash"), ["doc_id", "text_hash"])
+    texts = _lines(holders).join(held, (F.col("id") == F.col("of")) & (F.col("at") == F.col("first")))
     texts = checkpointed(texts.select("id", "first", F.size("words").alias("n"), "words").dropDuplicates(["id"]))
     variants = checkpointed(_variants(texts))
 
@@ -109,7 +118,7 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, id_col: str = "doc_id"
     later = F.when(F.col("one.first") > F.col("two.first"), F.col("one.id")).otherwise(F.col("two.id"))
     near = checkpointed(checked.select(later.alias("id")).distinct().withColumn("near", F.lit(True)))
 
-    known = distinct.select("id", "first").join(near, "id", "left")
+    known = distinct.select("id", "first", "n").join(near, "id", "left").where("n > 1 OR near").drop("n")
     gone = lines.select("id", "at").join(known, "id").where(F.col("near") | (F.col("at") != F.col("first")))
     return gone.groupBy("at.doc_id", "at.text_hash").agg(F.array_sort(F.collect_set("at.line")).alias("dropped"))
 
