@@ -68,6 +68,51 @@ def test_mix_comes_near_its_targets(docs, empty):
     assert all(t <= 3 * s + 1e-6 for s, t in targets)
     assert mixing.mixed(docs).columns == docs.columns
     assert mixing.mix_report(empty).count() == 0
+    # Each source is small enough to try every set of its documents in place of the one taken.
+    source = {r[0]: r[2] for r in ROWS}
+    for name in set(source.values()):
+        rows = [r for r in got if r.doc_id is not None and source[r.doc_id] == name and r["size"]]
+        miss = abs(sum(r.taken for r in got if r.source_size == rows[0].source_size) - rows[0].target)
+        certain = sum(r["size"] * int(r.target / r.source_size) for r in rows)
+        sums = {certain}
+        for r in rows:
+            sums |= {s + r["size"] for s in sums}
+        closest = min(abs(s - rows[0].target) for s in sums)
+        assert miss <= max(min(r["size"] for r in rows) / 2, closest + 1e-6)
+    assert sorted(mixing.mix_report(docs.repartition(5)).collect(), key=str) == sorted(got, key=str)
+
+
+def test_swaps_are_the_fewest_that_come_near():
+    rng = random.Random(3)
+    for _ in range(30):
+        changes = [rng.choice([-1, 1]) * rng.randint(1, 90) for _ in range(rng.randint(0, 9))]
+        gap, near = rng.uniform(0, 99), rng.choice([0.5, 5])
+        sets = [[i for i in range(len(changes)) if m >> i & 1] for m in range(1 << len(changes))]
+        off = lambda s: abs(sum(changes[i] for i in s) - gap)
+        got = mixing.swaps_to_meet(changes, gap, near)
+        close = [len(s) for s in sets if off(s) <= near]
+        if close:
+            assert off(got) <= near and len(got) == min(close)
+        else:
+            assert off(got) == pytest.approx(min(map(off, sets)))
+
+
+def test_documents_are_taken_as_often_as_their_weight_asks(spark):
+    from pyspark.sql import functions as F
+
+    docs = spark.range(9000).select(
+        F.col("id").alias("doc_id"),
+        F.repeat(F.lit("w "), (F.col("id") % 7 + 1).cast("int")).alias("text"),
+        F.when(F.col("id") < 6000, "a").otherwise("b").alias("source"),
+    )
+    weight = F.when(F.col("doc_id") % 2 == 0, 0.8).otherwise(0.2)
+    got = mixing.with_copies(docs, weights=[1, 3], weight=weight).groupBy(
+        (F.col("row.source")).alias("source"), (F.col("row.doc_id") % 2).alias("odd")
+    ).agg(F.avg("copies").alias("copies"), F.first("target").alias("target"), F.first("source_size").alias("size"))
+    for r in got.collect():
+        even = r.target / r["size"]
+        shift = min(even, 3 - even) * (-0.3 if r.odd else 0.3)
+        assert r.copies == pytest.approx(even + shift, abs=0.05)
 
 
 def test_exact_duplicates_match_brute_force(docs, empty):
