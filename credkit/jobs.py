@@ -7,10 +7,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from credkit.plans import dataset, features, ingest, models, profiling, quality, risk, scoring
+from credkit.plans import dataset, drift, features, history, ingest, models, profiling, quality, risk, scorecard, scoring
 from credkit.streaming import feed
 
-_MODULES = [dataset, features, scoring, models, profiling, quality, risk, ingest, feed]
+_MODULES = [dataset, features, scoring, models, profiling, quality, history, drift, risk, scorecard, ingest, feed]
 # Building blocks with the job signature that other jobs compose; not listed as jobs.
 _BUILDING_BLOCKS = {"applicants_with_outcomes", "assembled_features", "joined_table", "numeric_values", "prepared_features", "scored_rows", "split_joined_table"}
 
