@@ -25,12 +25,13 @@ from credkit.operators.ordering import running_total
 from credkit.sources.storage import checkpointed, output_root
 
 BLOCK = 256
+#: The longest code, in bits, unless there are more ids than such codes can tell apart.
 MAX_BITS = 16
 IDS_PER_PART = 1 << 24
 
 
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
-    """Optimal code lengths of at most ``max_bits`` for ids with these counts (0: the id has no code).
+    """Optimal code lengths of at most ``max_bits``, or what that many ids need, for ids with these counts (0: no code).
 
     Package-merge: at each bit depth the ids, sorted by count, are merged with
     pairs from the depth below; walking back down, every id among the cheapest
@@ -41,8 +42,7 @@ def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
     if len(used) < 2:
         lengths[used] = 1
         return lengths
-    if len(used) > 1 << max_bits:
-        raise ValueError(f"{len(used)} ids need codes of more than {max_bits} bits")
+    max_bits = max(max_bits, (len(used) - 1).bit_length())
     by_count = used[np.argsort(counts[used], kind="stable")]
     single = counts[by_count].astype(np.float64)
     depths, below = [], np.zeros(0)
@@ -65,17 +65,19 @@ def canonical_codes(lengths: np.ndarray) -> np.ndarray:
     codes = np.zeros(len(lengths), np.uint64)
     used = np.flatnonzero(lengths)
     order = used[np.lexsort((used, lengths[used]))]
-    spans = np.left_shift(1, MAX_BITS - lengths[order])  # the share of the code space that each code takes
-    codes[order] = (np.cumsum(spans) - spans) >> (MAX_BITS - lengths[order])
+    longest = lengths.max(initial=1)
+    spans = np.left_shift(1, longest - lengths[order])  # the share of the code space that each code takes
+    codes[order] = (np.cumsum(spans) - spans) >> (longest - lengths[order])
     return codes
 
 
 def decoding_table(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each value of the next MAX_BITS bits: the id and its code length."""
+    """For each value of the next bits, as many as the longest code has: the id and its code length."""
     used = np.flatnonzero(lengths)
     order = used[np.lexsort((used, lengths[used]))]
-    spans = np.left_shift(1, MAX_BITS - lengths[order])
-    ids, bits = np.zeros(1 << MAX_BITS, np.uint32), np.ones(1 << MAX_BITS, np.int64)
+    longest = int(lengths.max(initial=1))
+    spans = np.left_shift(1, longest - lengths[order])
+    ids, bits = np.zeros(1 << longest, np.uint32), np.ones(1 << longest, np.int64)
     ids[: spans.sum()] = np.repeat(order, spans)
     bits[: spans.sum()] = np.repeat(lengths[order], spans)
     return ids, bits
@@ -109,7 +111,8 @@ def unpack_blocks(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, table
     """Decode blocks that begin at the bits ``starts`` and hold ``sizes`` ids each; returns their ids in a row."""
     ids, bits = table
     data = np.concatenate([data, np.zeros(4, np.uint8)]).astype(np.int64)
-    window = (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
+    window = (data[:-3] << 24) | (data[1:-2] << 16) | (data[2:-1] << 8) | data[3:]
+    mask, last = len(ids) - 1, 32 - (len(ids).bit_length() - 1)
     out = np.zeros(int(sizes.sum()), np.uint32)
     place = np.cumsum(sizes) - sizes
     at, order = starts.copy(), np.argsort(-sizes, kind="stable")
@@ -117,7 +120,7 @@ def unpack_blocks(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, table
     for step in range(int(left[0]) if len(left) else 0):
         live = int(np.searchsorted(-left, -step, side="left"))  # blocks with more than `step` ids come first
         now = at[:live]
-        peek = (window[now >> 3] >> (8 - (now & 7))) & 0xFFFF
+        peek = (window[now >> 3] >> (last - (now & 7))) & mask
         out[place[:live] + step] = ids[peek]
         at[:live] += bits[peek]
     return out
@@ -196,7 +199,7 @@ def write_token_files(
             )
 
     rows = encoded.mapInArrow(compress, "part int, doc_id bigint, n_tokens bigint, checkpoints array<bigint>, bits binary")
-    rows.repartition(parts, "part").sortWithinPartitions("part", "doc_id", "n_tokens").write.partitionBy("part").parquet(
+    rows.repartitionById(parts, "part").sortWithinPartitions("part", "doc_id", "n_tokens").write.partitionBy("part").parquet(
         f"{path}/tokens"
     )
 
