@@ -1,6 +1,6 @@
 """Comma-separated files: writing split tables, reading them back, inferring types.
 
-Files are written in parallel part files (one per task) with a header line.
+Files are written in parallel part files of bounded size with a header line.
 Options are chosen so a round trip is exact: nulls are written as nothing and
 empty strings as ``""``, NaN as ``NaN``, embedded quotes are doubled, and
 leading or trailing spaces are kept.
@@ -33,13 +33,20 @@ ROUND_TRIP_OPTIONS = {
 EMPTY_MARKER = "\u0000"
 READ_OPTIONS = dict(ROUND_TRIP_OPTIONS, emptyValue=EMPTY_MARKER, multiLine="true", mode="FAILFAST")
 
+#: A text may hold line breaks, so one task reads a whole file; this keeps the file small.
+ROWS_PER_FILE = 500_000
+
 INTEGER_LITERAL = r"^[+-]?[0-9]+$"
 DECIMAL_LITERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def write_csv(df: DataFrame, path: str, overwrite: bool = False) -> str:
-    """Write ``df`` as a folder of header-bearing CSV part files; fails on an existing folder unless ``overwrite``."""
-    return write_output(df, path, fmt="csv", overwrite=overwrite, options=ROUND_TRIP_OPTIONS)
+def write_csv(df: DataFrame, path: str, overwrite: bool = False, rows_per_file: int = ROWS_PER_FILE) -> str:
+    """Write ``df`` as a folder of header-bearing CSV part files; fails on an existing folder unless ``overwrite``.
+
+    No file gets more than ``rows_per_file`` rows, however many a task writes.
+    """
+    options = dict(ROUND_TRIP_OPTIONS, maxRecordsPerFile=str(rows_per_file))
+    return write_output(df, path, fmt="csv", overwrite=overwrite, options=options)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -95,3 +95,10 @@ def test_inferred_types(spark, scratch_dir, sf_small):
     inferred = [(r["column_name"], r["inferred_type"]) for r in infer_csv_types(spark, path).orderBy("position").collect()]
     assert inferred == [("a", "int"), ("b", "bigint"), ("c", "double"), ("d", "string"), ("e", "string"), ("f", "double"), ("g", "string")]
     assert read_csv(spark, path, schema_from_types(inferred)).count() == 2
+
+
+def test_one_task_writes_files_of_bounded_length(spark, scratch_dir):
+    rows = spark.range(0, 25, 1, 1).selectExpr("id AS ID", "CAST(id AS INT) AS MONTHS_BALANCE", "'two\nlines' AS STATUS")
+    path = write_csv(rows, f"{scratch_dir}/bounded-{uuid.uuid4().hex}", rows_per_file=10)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 3
+    assert sorted(map(tuple, read_csv(spark, path, CREDIT_SCHEMA).collect())) == [(i, i, "two\nlines") for i in range(25)]
