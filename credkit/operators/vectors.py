@@ -29,19 +29,12 @@ def assemble(df: DataFrame, columns: list[str], out: str = "features") -> DataFr
     return df.where(cond).withColumn(out, F.array(*[F.col(c).cast("double") for c in columns]))
 
 
-def l1_norm(columns: list[Column]) -> Column:
-    """Sum of the absolute values of ``columns``, added left to right."""
-    total = None
-    for c in columns:
-        total = F.abs(c) if total is None else total + F.abs(c)
-    return total
-
-
 def l1_normalize(features: Column | str) -> Column:
     """Row-wise L1 normalization of an array column (zero vectors unchanged)."""
     arr = F.col(features) if isinstance(features, str) else features
     total = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + F.abs(x))
-    return F.when(total > 0, F.transform(arr, lambda x: x / total)).otherwise(arr)
+    # Taken through a one-entry array, the total is summed once per row and not again for every entry.
+    return F.transform(F.array(total), lambda t: F.when(t > 0, F.transform(arr, lambda x: x / t)).otherwise(arr))[0]
 
 
 def slice_array(features: Column | str, indices: list[int], width: int | None = None) -> Column:

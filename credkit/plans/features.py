@@ -27,7 +27,6 @@ from credkit.operators.vectors import (
     covariance_table,
     dot_rows,
     l1_normalize,
-    l1_norm,
     principal_axes,
     slice_array,
 )
@@ -40,6 +39,7 @@ from credkit.plans.dataset import (
     split_joined_table,
 )
 from credkit.plans.sql_common import JOINED_CTE, SPLIT_CTE
+from credkit.sources.storage import checkpointed
 from credkit.sources.tables import CATEGORY_COLUMNS, FEATURE_NAMES, JOINED_COLUMNS, NUMERIC_FEATURES
 
 WIDTH = len(FEATURE_NAMES)
@@ -60,22 +60,15 @@ def prepare_from_split(split: DataFrame, normalize: str = "l1", presence_fractio
     """
     kept = keep_present_rows(split, JOINED_COLUMNS, presence_fraction)
     vocab = learn_vocabulary(kept.where(F.col("SPLIT") == "train"), ENCODED_COLUMNS)
-    coded = apply_vocabulary(kept, vocab, ENCODED_COLUMNS, sizes=vocabulary_sizes(vocab))
-    coded = coded.withColumn("label", status_label("STATUS_facto"))
     cond = F.lit(True)
     for c in NUMERIC_FEATURES:
         cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
     if normalize not in ("l1", "none"):
         raise ValueError(f"unknown normalization {normalize!r}; use 'l1' or 'none'")
-    values = [F.col(c).cast("double") for c in CODED_FEATURES]
-    rows = coded.where(cond)
-    if normalize == "l1":
-        # The norm is its own column, computed once per row, not repeated in every entry.
-        rows = rows.withColumn("_l1", l1_norm(values))
-        features = F.when(F.col("_l1") > 0, F.array(*[v / F.col("_l1") for v in values])).otherwise(F.array(*values))
-    else:
-        features = F.array(*values)
-    return rows.select("ID", "MONTHS_BALANCE", "SPLIT", "label", features.alias("features"))
+    coded = apply_vocabulary(kept.where(cond), vocab, ENCODED_COLUMNS, sizes=vocabulary_sizes(vocab))
+    features = F.array(*[F.col(c).cast("double") for c in CODED_FEATURES])
+    rows = coded.select("ID", "MONTHS_BALANCE", "SPLIT", status_label("STATUS_facto").alias("label"), features.alias("features"))
+    return rows.withColumn("features", l1_normalize("features")) if normalize == "l1" else rows
 
 
 def prepared_features(
@@ -402,7 +395,7 @@ ANOVA_F_SCORES_SQL = (
 
 def anova_select(spark: SparkSession, data_dir: str, n_selected: int = 1) -> DataFrame:
     """Both splits reduced to the features with the strongest train ANOVA F (kept in index order)."""
-    prepared = prepared_features(spark, data_dir)
+    prepared = checkpointed(prepared_features(spark, data_dir))
     chosen = select_by_anova(prepared, n_selected)
     return prepared.select(
         "ID", "MONTHS_BALANCE", "SPLIT", "label", slice_array("features", chosen, WIDTH).alias("features")

@@ -103,3 +103,8 @@ def test_anova_select_keeps_rank_one(spark, sf_small):
         (r["ID"], r["MONTHS_BALANCE"], r["SPLIT"], r["features"][0]) for r in features.anova_select(spark, sf_small).collect()
     )
     assert got == want
+
+
+def test_anova_select_prepares_its_rows_once(spark, sf_small):
+    plan = features.anova_select(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
