@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from credkit.operators.encoding import apply_vocabulary, learn_vocabulary
-from credkit.operators.joins import join_records
+from credkit.operators.joins import join_records, orphan_credit_rows, orphan_ids
 from credkit.operators.models import fit_random_forest, predict
 from credkit.operators.ordering import asc, number_rows, ordered_split, train_count
 from credkit.operators.vectors import anova_f_table, l1_normalize, principal_axes
@@ -123,3 +123,18 @@ def test_prediction_rejects_other_widths(spark):
     wide = spark.createDataFrame([(0, [0.0, 1.0, 2.0])], "label int, features array<double>")
     with pytest.raises(Exception):
         predict(model, wide, ["label"]).collect()
+
+
+def test_norm_is_summed_once_per_row(spark):
+    rows = spark.createDataFrame([([1.0, -3.0],)], "features array<double>").select(l1_normalize("features").alias("f"))
+    assert rows._jdf.queryExecution().analyzed().toString().count("aggregate(") == 1
+    assert rows.first().f == [0.25, -0.75]
+
+
+def test_credit_rows_are_joined_without_sorting_them(spark):
+    apps = spark.createDataFrame([_app(1), _app(2)], APPLICATION_SCHEMA)
+    credit = spark.createDataFrame([(1, 0, "0"), (3, 0, "1"), (3, -1, "1")], CREDIT_SCHEMA)
+    for joined, ids in ((join_records(apps, credit), [1]), (orphan_credit_rows(apps, credit), [3, 3]), (orphan_ids(apps, credit), [2, 3])):
+        assert sorted(r.ID for r in joined.collect()) == ids
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
