@@ -22,6 +22,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -37,24 +38,30 @@ SPELLINGS = 48
 WIDTH = 16
 STEP = 2048
 RATE = 0.2
-#: Drawn to contrast with the tokens: classes for a whole step, words for each token.
+#: Drawn to contrast with the tokens: classes for a whole step, words for a few tokens of one class.
 NOISE_CLASSES, NOISE_WORDS = 64, 4
+#: Tokens of one class that share their noise words, so that small matrix products do the work.
+TOGETHER = 16
 #: Tokens in one matrix product.
-PRODUCT = 2048
+PRODUCT = 512
 LEAST_STEPS = 400
 BLOCK = 1 << 14
 START_WORDS = 1_000_000
 SENT_BYTES = 64
 COUNTED_AT_ONCE = 400_000
+#: Words of the vocabulary that a task keeps at hand, about: those it meets first, so the frequent ones.
+MET_AT_ONCE = 200_000
 END = b""
+ASCII = bytes(range(128))
 
 
 def spelling(word: bytes) -> int:
     """What rare words share vectors by: the first letter beyond ASCII, and whether the word ends in a stop or comma."""
-    ending = {46: 1, 44: 2}.get(word[-1], 0)
+    last = word[-1]
+    ending = 1 if last == 46 else 2 if last == 44 else 0
     if word.isascii():
         return ending
-    letter = next(b for a, b in zip(word, word[1:] + word[:1]) if a > 127)
+    letter = word.translate(None, ASCII)[:2][-1]  # broken text may hold a single such byte
     return 3 * (1 + letter % 15) + ending
 
 
@@ -91,17 +98,29 @@ class Vocabulary:
         self.leaf = np.argsort(hashes)
         self.hashes, self.size = hashes[self.leaf], len(hashes)
         self.log_counts = np.log10(counts + 1.0)
+        self.met: dict[bytes, int] = {}
 
-    def read(self, text: bytes) -> tuple[np.ndarray, list[bytes]]:
-        """The leaf of each token (rare words: one for each spelling, after all others), and the rare words."""
-        words = text.lower().split() + [END]
+    def _found(self, words: list[bytes]) -> np.ndarray:
+        """Leaves looked up by the words' hashes."""
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
         at = np.minimum(np.searchsorted(self.hashes, hashes), self.size - 1)
-        leaves = self.leaf[at].astype(np.int32)
-        others = np.flatnonzero(self.hashes[at] != hashes)
-        rest = [words[i] for i in others]
-        leaves[others] = [self.size + spelling(w) for w in rest]
-        return leaves, rest
+        leaves = self.leaf[at]
+        rare = np.flatnonzero(self.hashes[at] != hashes)
+        leaves[rare] = [self.size + spelling(words[i]) for i in rare.tolist()]
+        return leaves
+
+    def read(self, text: bytes) -> tuple[np.ndarray, list[bytes]]:
+        """The leaf of each token (rare words: one for each spelling, after all others), and the rare words."""
+        words = text.lower().split()
+        words.append(END)
+        leaves = np.fromiter(map(self.met.get, words, repeat(-1)), np.int32, len(words))
+        unmet = np.flatnonzero(leaves < 0)
+        if len(unmet):
+            new = [words[i] for i in unmet.tolist()]
+            leaves[unmet] = found = self._found(new)
+            if len(self.met) < MET_AT_ONCE:
+                self.met.update((w, leaf) for w, leaf in zip(new, found.tolist()) if leaf < self.size)
+        return leaves, [words[i] for i in np.flatnonzero(leaves >= self.size).tolist()]
 
 
 def contexts(texts: list[np.ndarray]) -> np.ndarray:
@@ -112,19 +131,27 @@ def contexts(texts: list[np.ndarray]) -> np.ndarray:
 
 
 class Classes:
-    """Leaves in order of frequency, cut into about as many classes as each of them has members."""
+    """Leaves in order of frequency, cut into classes that get larger as their members get rarer.
+
+    Scoring a token costs as much as there are classes and members of its own
+    class. The sum is least on average when a class has as many members as
+    the root of one over their frequency.
+    """
 
     def __init__(self, counts: np.ndarray):
         order = np.argsort(-counts, kind="stable")
-        self.n, self.size = len(counts), math.isqrt(len(counts) - 1) + 1
+        self.n = len(counts)
         self.place = np.empty(self.n, np.int32)
         self.place[order] = np.arange(self.n)
         self.until = np.cumsum(counts[order])
-        self.first = np.arange(0, self.n, self.size)
+        filled = np.cumsum(np.sqrt(counts[order] / self.until[-1]))
+        self.of = np.unique((filled - filled[0]).astype(np.int32), return_inverse=True)[1].astype(np.int32)
+        self.first = np.flatnonzero(np.diff(self.of, prepend=-1))
+        self.sizes = np.diff(self.first, append=self.n)
         self.mass = np.add.reduceat(counts[order], self.first)
         self.before = np.cumsum(self.mass) - self.mass
         self.log_mass = np.log(self.mass / self.mass.sum()).astype(np.float32)
-        self.log_share = np.log(counts[order] / np.repeat(self.mass, self.size)[: self.n]).astype(np.float32)
+        self.log_share = np.log(counts[order] / self.mass[self.of]).astype(np.float32)
 
     def draw(self, rng: np.random.Generator, n: int) -> np.ndarray:
         """Classes by their share of all tokens."""
@@ -133,15 +160,23 @@ class Classes:
     def draw_within(self, rng: np.random.Generator, classes: np.ndarray, n: int) -> np.ndarray:
         """For each class, ``n`` places of its members by their share of it."""
         at = self.before[classes, None] + rng.random((len(classes), n)) * self.mass[classes, None]
-        last = np.minimum(self.first[classes] + self.size, self.n) - 1
+        last = self.first[classes] + self.sizes[classes] - 1
         return np.clip(np.searchsorted(self.until, at, side="right"), self.first[classes, None], last[:, None])
 
 
-def _log_normalised(scores: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """Log-probability of the ``own`` column of each row, of all columns; overwrites the scores."""
-    scores -= scores.max(axis=1, keepdims=True)
+def _log_normalised(context: np.ndarray, vectors: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Log-probability of each context's ``own`` vector among all ``vectors``."""
+    scores = context @ vectors.T
     chosen = scores[np.arange(len(own)), own]
-    return chosen - np.log(np.exp(scores, out=scores).sum(axis=1))
+    with np.errstate(over="ignore"):
+        total = np.exp(scores, out=scores) @ np.ones(len(vectors), np.float32)
+    extreme = np.flatnonzero(~((total > 1e-30) & (total < 1e30)))
+    if len(extreme):  # beyond what the exponential of a float holds
+        scores = context[extreme] @ vectors.T
+        highest = scores.max(axis=1)
+        chosen[extreme] -= highest
+        total[extreme] = np.exp(scores - highest[:, None]).sum(axis=1)
+    return chosen - np.log(total)
 
 
 class WordModel:
@@ -165,7 +200,8 @@ class WordModel:
         return new
 
     def predicted(self, before: np.ndarray) -> np.ndarray:
-        context = self.words[before[0]] @ self.turns[:WIDTH] + self.words[before[1]] @ self.turns[WIDTH:]
+        context = self.words.take(before[0], axis=0) @ self.turns[:WIDTH]
+        context += self.words.take(before[1], axis=0) @ self.turns[WIDTH:]
         context[:, -1] = 1  # for the bias
         return context
 
@@ -179,27 +215,39 @@ class WordModel:
         for start in range(0, tokens.shape[1], 1 << 16):
             part = tokens[:, start : start + (1 << 16)]
             place = classes.place[part[2]]
-            order = np.argsort(place // classes.size, kind="stable")
+            order = np.argsort(place)
             place, context = place[order], self.predicted(part[:2, order])
-            own, logs = place // classes.size, np.empty(len(place))
+            own, logs = classes.of[place], np.empty(len(place))
             for at in range(0, len(place), PRODUCT):
                 rows = slice(at, at + PRODUCT)
-                logs[rows] = _log_normalised(context[rows] @ self.classes.T, own[rows])
+                logs[rows] = _log_normalised(context[rows], self.classes, own[rows])
             cuts = np.flatnonzero(np.diff(own, prepend=-1, append=-1))
             for begin, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-                first = int(own[begin]) * classes.size
-                members = self.outputs[first : first + classes.size].T
+                first = int(classes.first[own[begin]])
+                members = self.outputs[first : first + int(classes.sizes[own[begin]])]
                 for at in range(begin, end, PRODUCT):
                     rows = slice(at, min(at + PRODUCT, end))
-                    logs[rows] += _log_normalised(context[rows] @ members, place[rows] - first)
+                    logs[rows] += _log_normalised(context[rows], members, place[rows] - first)
             out[start + order] = logs
         return out
 
 
 def _surprise(scores: np.ndarray, log_odds: np.ndarray, real: bool) -> np.ndarray:
     """How far a token's taken side, drawn from the texts or from noise, is from what its score says."""
-    from_texts = 1 / (1 + np.exp(np.clip(log_odds - scores, -60, 60)))
-    return (1 - from_texts if real else -from_texts).astype(np.float32)
+    with np.errstate(over="ignore"):  # an infinite exponential gives the right limit, zero
+        return 1 / (1 + np.exp(scores - log_odds)) if real else -1 / (1 + np.exp(log_odds - scores))
+
+
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal ``values`` begins."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+
+
+def _sums(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum of each run of rows; differences of running sums, since most runs are short."""
+    running = np.zeros((len(rows) + 1, rows.shape[1]))
+    np.cumsum(rows, axis=0, out=running[1:])
+    return np.diff(running.take(np.append(starts, len(rows)), axis=0), axis=0).astype(np.float32)
 
 
 class Training:
@@ -215,39 +263,58 @@ class Training:
         self.uses = [np.zeros(len(p), np.float32) for p in model.parts()]
         self.turn_squares = np.ones_like(model.turns)
 
-    def _add(self, which: int, rows: np.ndarray, grads: np.ndarray) -> None:
+    def _add(self, which: int, rows: np.ndarray, grads: np.ndarray, uses: np.ndarray | None = None) -> None:
         order = np.argsort(rows)
         rows = rows[order]
-        first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-        total, own = np.add.reduceat(grads[order], first, axis=0), rows[first]
-        self.uses[which][own] += np.diff(np.append(first, len(rows)))
-        self.squares[which][own] += np.einsum("ij,ij->i", total, total) / WIDTH
-        self.model.parts()[which][own] += self.rate * total / np.sqrt(self.squares[which][own])[:, None]
+        first = _starts(rows)
+        total, own = _sums(grads.take(order, axis=0), first), rows[first]
+        self.uses[which][own] += np.diff(first, append=len(rows)) if uses is None else np.add.reduceat(uses[order], first)
+        squares = self.squares[which][own] + np.einsum("ij,ij->i", total, total) / WIDTH
+        self.squares[which][own] = squares
+        total *= (self.rate / np.sqrt(squares))[:, None]
+        part = self.model.parts()[which]
+        part[own] = part.take(own, axis=0) + total
 
     def step(self, tokens: np.ndarray) -> None:
         model, classes = self.model, self.classes
-        context, place = model.predicted(tokens[:2]), classes.place[tokens[2]]
-        own, noise = place // classes.size, classes.draw(self.rng, NOISE_CLASSES)
+        # In order of place, tokens of one word and of one class lie together.
+        place = classes.place[tokens[2]]
+        order = np.argsort(place)
+        place, tokens = place[order], tokens[:2, order]
+        own, context = classes.of[place], model.predicted(tokens)
+        words, groups = _starts(place), _starts(own)
+        n_words, n_groups = np.diff(words, append=len(place)), np.diff(groups, append=len(place))
         # Every token is contrasted with the same classes: two matrix products.
+        noise = classes.draw(self.rng, NOISE_CLASSES)
         log_odds = math.log(NOISE_CLASSES) + classes.log_mass
-        vectors, others = model.classes[own], model.classes[noise]
+        vectors, others = model.classes.take(own, axis=0), model.classes[noise]
         right = _surprise(np.einsum("ij,ij->i", context, vectors), log_odds[own], True)[:, None]
         wrong = _surprise(context @ others.T, log_odds[noise], False)
         back = right * vectors + wrong @ others
-        class_rows, class_grads = np.append(own, noise), np.concatenate([right * context, wrong.T @ context])
-        drawn = classes.draw_within(self.rng, own, NOISE_WORDS)
-        log_odds = math.log(NOISE_WORDS) + classes.log_share
-        vectors, others = model.outputs[place], model.outputs[drawn]
-        right = _surprise(np.einsum("ij,ij->i", context, vectors), log_odds[place], True)[:, None]
-        wrong = _surprise(np.einsum("ij,ikj->ik", context, others), log_odds[drawn], False)
-        back += right * vectors + np.einsum("ik,ikj->ij", wrong, others)
+        class_rows = np.append(own[groups], noise)
+        class_grads = np.concatenate([_sums(right * context, groups), wrong.T @ context])
+        class_uses = np.append(n_groups, np.ones(NOISE_CLASSES, np.int64))
+        vectors = model.outputs.take(place, axis=0)
+        right = _surprise(np.einsum("ij,ij->i", context, vectors), math.log(NOISE_WORDS) + classes.log_share[place], True)[:, None]
+        back += right * vectors
+        # Up to TOGETHER tokens of one class are contrasted with the same words; rows left over are zero.
+        n_blocks = -(-n_groups // TOGETHER)
+        drawn = classes.draw_within(self.rng, np.repeat(own[groups], n_blocks), NOISE_WORDS)
+        row = np.arange(len(place)) + np.repeat((np.cumsum(n_blocks) - n_blocks) * TOGETHER - groups, n_groups)
+        blocks = np.zeros((len(drawn) * TOGETHER, WIDTH), np.float32)
+        blocks[row] = context
+        blocks, others = blocks.reshape(-1, TOGETHER, WIDTH), model.outputs.take(drawn, axis=0)
+        log_odds = math.log(NOISE_WORDS) + classes.log_share[drawn]
+        wrong = _surprise(blocks @ others.transpose(0, 2, 1), log_odds[:, None], False)
+        back += (wrong @ others).reshape(-1, WIDTH).take(row, axis=0)
+        contrasted = wrong.transpose(0, 2, 1) @ blocks
         back[:, -1] = 0
-        turns = np.concatenate([model.words[t].T @ back for t in tokens[:2]])
-        words = np.concatenate([back @ model.turns[:WIDTH].T, back @ model.turns[WIDTH:].T])
-        contrasted = (wrong[:, :, None] * context[:, None]).reshape(-1, WIDTH)
-        self._add(1, np.append(place, drawn), np.concatenate([right * context, contrasted]))
-        self._add(2, class_rows, class_grads)
-        self._add(0, tokens[:2].ravel(), words)
+        turns = np.concatenate([model.words.take(t, axis=0).T @ back for t in tokens])
+        befores = np.concatenate([back @ model.turns[:WIDTH].T, back @ model.turns[WIDTH:].T])
+        grads = np.concatenate([_sums(right * context, words), contrasted.reshape(-1, WIDTH)])
+        self._add(1, np.append(place[words], drawn), grads, np.append(n_words, np.ones(drawn.size, np.int64)))
+        self._add(2, class_rows, class_grads, class_uses)
+        self._add(0, tokens.ravel(), befores)
         self.turn_squares += turns**2
         model.turns += self.rate * turns / np.sqrt(self.turn_squares)
         self.uses[3] += tokens.shape[1]

@@ -268,6 +268,16 @@ def test_word_probabilities_add_up_to_one_in_every_context():
     assert total(1, 2) == pytest.approx(1, abs=1e-4) and total(299, 7) == pytest.approx(1, abs=1e-4)
 
 
+def test_scoring_a_frequent_word_needs_few_comparisons():
+    # Made-up counts that fall with the rank, as those of words do.
+    counts = 1e6 / np.arange(1, 50_001)
+    classes = language_model.Classes(counts)
+    members = np.bincount(np.searchsorted(classes.first, classes.place, side="right") - 1)
+    assert members.sum() == len(counts)
+    compared = len(members) + (classes.mass * members).sum() / classes.mass.sum()
+    assert compared < 1.5 * math.sqrt(len(counts))  # equal classes need twice the root
+
+
 def test_context_tells_ordinary_words_apart(spark):
     # 400 pairs of made-up words, none of them among the commonest: the first word of a pair settles the second.
     rng = random.Random(6)
