@@ -12,7 +12,7 @@ from credkit.streaming import feed
 
 _MODULES = [dataset, features, scoring, models, profiling, quality, history, drift, risk, scorecard, ingest, feed]
 # Building blocks with the job signature that other jobs compose; not listed as jobs.
-_BUILDING_BLOCKS = {"applicants_with_outcomes", "assembled_features", "joined_table", "numeric_values", "prepared_features", "scored_rows", "split_joined_table"}
+_BUILDING_BLOCKS = {"applicants_with_outcomes", "assembled_features", "joined_table", "numeric_values", "prepared_features", "scored_rows", "split_joined_table", "split_records"}
 
 
 def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -17,10 +17,11 @@ from credkit.operators.ordering import asc, desc, number_rows
 from credkit.sources.storage import checkpointed
 
 
-def learn_vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Vocabulary of the string ``columns`` of ``df``: (column_name, value, n, code)."""
-    long = df.select(*columns).unpivot([], columns, "column_name", "value").where(F.col("value").isNotNull())
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+def learn_vocabulary(df: DataFrame, columns: list[str], weight: str | None = None) -> DataFrame:
+    """Vocabulary of the string ``columns`` of ``df``: (column_name, value, n, code). A row counts ``weight`` times, if given."""
+    kept = [] if weight is None else [weight]
+    long = df.select(*columns, *kept).unpivot(kept, columns, "column_name", "value").where(F.col("value").isNotNull())
+    counts = long.groupBy("column_name", "value").agg((F.count(F.lit(1)) if weight is None else F.sum(weight)).alias("n"))
     numbered, _ = number_rows(counts, [asc("column_name"), desc("n"), asc("value")], "_pos")
     starts = numbered.groupBy("column_name").agg(F.min("_pos").alias("_start"))
     return checkpointed(

@@ -30,9 +30,11 @@ def join_records(applications: DataFrame, credit: DataFrame) -> DataFrame:
 
 def joined_sizes(applications: DataFrame, credit: DataFrame) -> DataFrame:
     """(ID, n): how many rows :func:`join_records` gives for each ID, without joining the rows."""
-    a = applications.groupBy("ID").agg(F.count(F.lit(1)).alias("a"))
-    c = credit.groupBy("ID").agg(F.count(F.lit(1)).alias("c"))
-    return a.join(c, "ID").select("ID", (F.col("a") * F.col("c")).alias("n"))
+    a = applications.select("ID", F.lit(1).alias("a"), F.lit(0).alias("c"))
+    c = credit.select("ID", F.lit(0).alias("a"), F.lit(1).alias("c"))
+    # Counted together, an ID takes one entry in memory; two counts and their join would take four.
+    both = a.union(c).where("ID IS NOT NULL").groupBy("ID").agg((F.sum("a") * F.sum("c")).alias("n"))
+    return both.where("n > 0")
 
 
 def orphan_ids(applications: DataFrame, credit: DataFrame) -> DataFrame:

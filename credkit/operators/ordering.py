@@ -10,6 +10,7 @@ they describe come from one materialization even if executors are lost.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from decimal import ROUND_FLOOR, Decimal
 
 import pandas as pd
@@ -148,6 +149,38 @@ def zip_by_position(
     return lnum.join(rnum, index, "inner")
 
 
+@dataclass
+class LeadingCut:
+    """Where a table in the order of a key is cut: inside the rows of one key."""
+
+    #: 'train' for the keys before that one, else 'test'.
+    side: Column
+    #: Whether a row has that key.
+    inside: Column
+    #: How many of that key's rows are 'train'; None if no key's rows are parted.
+    n_inside: int | None
+
+
+def leading_cut(sizes: DataFrame, key: str, fraction: float) -> LeadingCut:
+    """The cut after the leading ``fraction`` of all rows, from the number of rows ``n`` of each key."""
+    cum, n = running_total_with_sum(sizes.select(key, F.col("n").alias("_w")), [asc(key)], "_w", "_cum")
+    cut = train_count(int(n), fraction)
+    if cut == 0 or cut >= n:
+        return LeadingCut(F.lit("test" if cut == 0 else "train"), F.lit(False), None)
+    found = cum.where((F.col("_cum") - F.col("_w") < F.lit(cut)) & (F.col("_cum") >= F.lit(cut)))
+    value, before = found.select(key, (F.col("_cum") - F.col("_w")).alias("_before")).collect()[0]
+    k = F.col(key)
+    earlier = F.lit(False) if value is None else k.isNull() | (k < F.lit(value))
+    return LeadingCut(F.when(earlier, "train").otherwise("test"), k.eqNullSafe(F.lit(value)), cut - int(before))
+
+
+def split_inside(df: DataFrame, cut: LeadingCut, rest_order: list[Column], split_col: str = "SPLIT") -> DataFrame:
+    """The rows of the parted key, with the side of each by its place in ``rest_order``."""
+    numbered, _ = number_rows(df.where(cut.inside), rest_order, "_local_index")
+    side = F.when(F.col("_local_index") <= F.lit(cut.n_inside), "train").otherwise("test")
+    return numbered.withColumn(split_col, side).drop("_local_index")
+
+
 def split_by_leading_key(
     df: DataFrame,
     key: str,
@@ -165,25 +198,6 @@ def split_by_leading_key(
     (range-partitioned by ``rest_order``, so even a hot key is spread over
     tasks). Null keys sort first. ``sizes`` (key, n), if known, saves the count.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_w")) if sizes is None else sizes.select(key, F.col("n").alias("_w"))
-    cum, n = running_total_with_sum(counts, [asc(key)], "_w", "_cum")
-    cut = train_count(int(n), fraction)
-    if cut == 0:
-        return df.withColumn(split_col, F.lit("test"))
-    if cut >= n:
-        return df.withColumn(split_col, F.lit("train"))
-    found = cum.where((F.col("_cum") - F.col("_w") < F.lit(cut)) & (F.col("_cum") >= F.lit(cut)))
-    boundary = found.select(key, (F.col("_cum") - F.col("_w")).alias("_before")).collect()[0]
-    b_key, before = boundary[0], int(boundary[1])
-    k = F.col(key)
-    at_boundary = k.eqNullSafe(F.lit(b_key))
-    if b_key is None:
-        earlier = F.lit(False)
-    else:
-        earlier = k.isNull() | (k < F.lit(b_key))
-    others = df.where(~at_boundary).withColumn(split_col, F.when(earlier, "train").otherwise("test"))
-    numbered, _ = number_rows(df.where(at_boundary), rest_order, "_local_index")
-    inside = numbered.withColumn(
-        split_col, F.when(F.col("_local_index") <= F.lit(cut - before), "train").otherwise("test")
-    ).drop("_local_index")
-    return others.unionByName(inside)
+    cut = leading_cut(df.groupBy(key).agg(F.count(F.lit(1)).alias("n")) if sizes is None else sizes, key, fraction)
+    others = df.where(~cut.inside).withColumn(split_col, cut.side)
+    return others if cut.n_inside is None else others.unionByName(split_inside(df, cut, rest_order, split_col))

@@ -6,9 +6,12 @@ scores) is fitted on training rows only and then applied to both splits.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.ml.feature import UnivariateFeatureSelector, VectorIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from credkit.operators.encoding import (
@@ -19,6 +22,8 @@ from credkit.operators.encoding import (
     status_label,
     vocabulary_sizes,
 )
+from credkit.operators.joins import HASHED, join_records, joined_sizes
+from credkit.operators.ordering import LeadingCut, leading_cut, split_inside
 from credkit.operators.vectors import (
     anova_f_table,
     assemble,
@@ -34,16 +39,25 @@ from credkit.plans.dataset import (
     ENCODED_COLUMNS,
     PRESENT_COUNT_SQL,
     encode_categories,
+    joined_order,
     joined_table,
     keep_present_rows,
     split_joined_table,
 )
 from credkit.plans.sql_common import JOINED_CTE, SPLIT_CTE
 from credkit.sources.storage import checkpointed
-from credkit.sources.tables import CATEGORY_COLUMNS, FEATURE_NAMES, JOINED_COLUMNS, NUMERIC_FEATURES
+from credkit.sources.tables import (
+    CATEGORY_COLUMNS,
+    FEATURE_NAMES,
+    JOINED_COLUMNS,
+    NUMERIC_FEATURES,
+    applications,
+    credit_records,
+)
 
 WIDTH = len(FEATURE_NAMES)
 CODED_FEATURES = NUMERIC_FEATURES + [f"{c}_facto" for c in CATEGORY_COLUMNS]
+APPLICATION_NUMBERS = [c for c in NUMERIC_FEATURES if c != "MONTHS_BALANCE"]
 PREPARED_COLUMNS = ["ID", "MONTHS_BALANCE", "SPLIT", "label", "features"]
 
 
@@ -60,17 +74,57 @@ def prepare_from_split(split: DataFrame, normalize: str = "l1", presence_fractio
     """
     kept = keep_present_rows(split, JOINED_COLUMNS, presence_fraction)
     vocab = learn_vocabulary(kept.where(F.col("SPLIT") == "train"), ENCODED_COLUMNS)
-    cond = F.lit(True)
-    for c in NUMERIC_FEATURES:
-        cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
+    rows = kept.where(_known(NUMERIC_FEATURES))
+    return _vectors(apply_vocabulary(rows, vocab, ENCODED_COLUMNS, sizes=vocabulary_sizes(vocab)), normalize)
+
+
+def _known(numbers: list[str]) -> Column:
+    """Whether none of the columns is null or NaN."""
+    return reduce(Column.__and__, [F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")) for c in numbers])
+
+
+def _vectors(coded: DataFrame, normalize: str) -> DataFrame:
     if normalize not in ("l1", "none"):
         raise ValueError(f"unknown normalization {normalize!r}; use 'l1' or 'none'")
-    coded = apply_vocabulary(kept.where(cond), vocab, ENCODED_COLUMNS, sizes=vocabulary_sizes(vocab))
     features = F.array(*[F.col(c).cast("double") for c in CODED_FEATURES])
     rows = coded.select("ID", "MONTHS_BALANCE", "SPLIT", status_label("STATUS_facto").alias("label"), features.alias("features"))
     return rows.withColumn("features", l1_normalize("features")) if normalize == "l1" else rows
 
 
+@dataclass
+class SplitRecords:
+    """Both tables, the cut of their join, and the joined rows of the applicant inside whose rows it falls (None if there is none)."""
+
+    applications: DataFrame
+    credit: DataFrame
+    cut: LeadingCut
+    inside: DataFrame | None
+
+    def vocabulary(self, presence_fraction: float) -> DataFrame:
+        """Codes learned from the train rows with enough values present.
+
+        An applicant's months with the same status differ in nothing that
+        counts here, so they are joined once, by their number.
+        """
+        month = F.when(F.col("MONTHS_BALANCE").isNotNull(), 0).alias("MONTHS_BALANCE")
+        alike = self.credit.where(~self.cut.inside).groupBy("ID", month, "STATUS").agg(F.count(F.lit(1)).alias("n"))
+        rows = self.applications.hint(HASHED).join(alike, "ID").withColumn("SPLIT", self.cut.side)
+        if self.inside is not None:
+            rows = rows.unionByName(self.inside.withColumn("n", F.lit(1).cast("long")))
+        train = keep_present_rows(rows, JOINED_COLUMNS, presence_fraction).where(F.col("SPLIT") == "train")
+        return learn_vocabulary(train, ENCODED_COLUMNS, "n")
+
+
+def split_records(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> SplitRecords:
+    """The split of :func:`split_joined_table` without its rows."""
+    apps, credit = applications(spark, data_dir), credit_records(spark, data_dir)
+    cut = leading_cut(joined_sizes(apps, credit), "ID", fraction)
+    inside = None
+    if cut.n_inside is not None:
+        inside = split_inside(join_records(apps.where(cut.inside), credit.where(cut.inside)), cut, joined_order()[1:])
+    return SplitRecords(apps, credit, cut, inside)
+
+
 def prepared_features(
     spark: SparkSession,
     data_dir: str,
@@ -78,8 +132,21 @@ def prepared_features(
     train_fraction: float = 0.8,
     presence_fraction: float = 0.8,
 ) -> DataFrame:
-    split = split_joined_table(spark, data_dir, train_fraction)
-    return prepare_from_split(split, normalize, presence_fraction)
+    """What :func:`prepare_from_split` gives for the joined table, with each application coded once and not in every month.
+
+    A complete row has all values present, so the presence filter only matters for what is learned.
+    """
+    split = split_records(spark, data_dir, train_fraction)
+    vocab = split.vocabulary(presence_fraction)
+    sizes = vocabulary_sizes(vocab)
+    coded = apply_vocabulary(split.applications.where(_known(APPLICATION_NUMBERS)), vocab, CATEGORY_COLUMNS, sizes=sizes)
+    months = apply_vocabulary(split.credit.where(F.col("MONTHS_BALANCE").isNotNull() & ~split.cut.inside), vocab, ["STATUS"], sizes=sizes)
+    attributes = coded.select("ID", *[c for c in CODED_FEATURES if c != "MONTHS_BALANCE"])
+    rows = _vectors(attributes.hint(HASHED).join(months, "ID").withColumn("SPLIT", split.cut.side), normalize)
+    if split.inside is None:
+        return rows
+    inside = apply_vocabulary(split.inside.where(_known(NUMERIC_FEATURES)), vocab, ENCODED_COLUMNS, sizes=sizes)
+    return rows.unionByName(_vectors(inside, normalize))
 
 
 def fit_pca(train: DataFrame, k: int, width: int = WIDTH):
@@ -149,9 +216,7 @@ PREPARE_FEATURES_SQL = f"{PREPARED_CTE} SELECT * FROM prepared"
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learned category codes per text column with their train frequencies."""
-    split = split_joined_table(spark, data_dir)
-    train = keep_present_rows(split, JOINED_COLUMNS, 0.8).where(F.col("SPLIT") == "train")
-    return learn_vocabulary(train, ENCODED_COLUMNS)
+    return split_records(spark, data_dir).vocabulary(0.8)
 
 
 CATEGORY_VOCABULARY_SQL = (

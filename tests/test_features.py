@@ -2,10 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, duck
 from credkit.operators.vectors import class_moments
 from credkit.plans import features
+from credkit.plans.dataset import split_joined_table
+from credkit.sources.tables import APPLICATION_SCHEMA, CATEGORY_COLUMNS, CREDIT_SCHEMA
 
 CASES = [
     ("prepare_features", features.prepare_features, features.PREPARE_FEATURES_SQL),
@@ -108,3 +111,23 @@ def test_anova_select_keeps_rank_one(spark, sf_small):
 def test_anova_select_prepares_its_rows_once(spark, sf_small):
     plan = features.anova_select(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan
+
+
+def test_applications_are_coded_once_as_in_every_month(spark, scratch_dir):
+    # Made-up tables: repeated IDs, gaps, a value that only test rows have, and a cut inside the months of ID 8.
+    texts = [F.when(F.col("id") % (7 + i) != 3, F.concat(F.lit("v"), (F.col("id") * (i + 3) % 4).cast("string"))).alias(c) for i, c in enumerate(CATEGORY_COLUMNS)]
+    numbers = [F.when(F.col("id") % 11 != 5, F.col("id") % 5).alias(c) for c in features.APPLICATION_NUMBERS]
+    apps = spark.range(12).select((F.col("id") - F.col("id") % 6 % 2).alias("ID"), *texts, *numbers)
+    apps = apps.withColumn("CODE_GENDER", F.when(F.col("ID") == 10, "late").otherwise(F.col("CODE_GENDER")))
+    credit = spark.range(120).select((F.col("id") % 12).alias("ID"), (-(F.col("id") % 10)).alias("MONTHS_BALANCE"), F.element_at(F.array(*map(F.lit, "CX01")), (F.col("id") % 13 % 4 + 1).cast("int")).alias("STATUS"))
+    credit = credit.withColumn("STATUS", F.when(F.col("MONTHS_BALANCE") != -9, F.col("STATUS")))
+    folder = f"{scratch_dir}/coded-once"
+    for name, rows, schema in (("application_record", apps, APPLICATION_SCHEMA), ("credit_record", credit, CREDIT_SCHEMA)):
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in schema]).write.parquet(f"{folder}/{name}.parquet")
+    for fraction, presence in ((0.77, 0.8), (0.5, 1.0), (0.0, 0.8), (1.0, 0.9)):
+        got = features.prepared_features(spark, folder, "l1", fraction, presence)
+        want = features.prepare_from_split(split_joined_table(spark, folder, fraction), "l1", presence)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+        assert got.count() > 0 or fraction == 0.0
+    split = features.split_records(spark, folder, 0.77)
+    assert split.inside is not None and {r.SPLIT for r in split.inside.collect()} == {"train", "test"}
